@@ -125,7 +125,7 @@ def tile_key(x: str = "x", y: str = "y", z: str = "z") -> Column:
 
 def key_part(key: str, position: int) -> Column:
     """Integer at 1-based ``position`` of a ``x-y-z`` key."""
-    return F.split(F.col(key), "-").getItem(position - 1).cast("int")
+    return F.split(F.col(key), "-").getItem(position - 1).try_cast("int")
 
 
 def pixel_index(px: str = "px", py: str = "py", tile_size: int = DEFAULT_TILE_SIZE) -> Column:

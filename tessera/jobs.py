@@ -104,8 +104,8 @@ def locate_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_tile_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of the base tiles that hold a point."""
-    located = grid.assign_tiles(grid.distinct_snapped(_points(spark, tables_dir)))
-    tiles = located.select("x", "y", F.lit(0).alias("z")).distinct()
+    snapped = grid.snap_points(_points(spark, tables_dir).select("lat_e7", "lon_e7"))
+    tiles = grid.assign_tiles(snapped).select("x", "y", F.lit(0).alias("z")).distinct()
     return grid.with_tile_key(tiles)
 
 

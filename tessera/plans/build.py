@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import grid as G
 from tessera.operators.encoding import compress_tiles, inspect_payloads
-from tessera.operators.grid import base_pixels, with_tile_key
+from tessera.operators.grid import at_levels, base_pixels, with_tile_key
 from tessera.operators.pyramid import build_pyramid
 from tessera.operators.raster import rasterize
 from tessera.session import checkpoint_dir
@@ -41,6 +41,20 @@ def pyramid_pixels(
     return build_pyramid(base_pixels(points, tile_size), max_zoom, tile_size)
 
 
+def pyramid_pixels_in(
+    points: DataFrame, tiles: DataFrame,
+    max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
+) -> DataFrame:
+    """Distinct set pixels of the pyramid, only in the tiles ``z, x, y`` of ``tiles``.
+
+    The tiles are matched right after the levels are expanded, before the
+    second deduplication, so only pixels of the wanted tiles are shuffled.
+    """
+    levels = at_levels(base_pixels(points, tile_size).select("x", "y", "px", "py"), max_zoom, tile_size)
+    wanted = tiles.select("z", "x", "y").distinct()
+    return levels.join(wanted, ["z", "x", "y"], "left_semi").distinct()
+
+
 def pyramid_tiles(
     points: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE
 ) -> DataFrame:

@@ -18,9 +18,9 @@ from tessera.functions import codec
 from tessera.functions import grid as G
 from tessera.operators.bounds import tile_bounds
 from tessera.operators.encoding import inspect_payloads
-from tessera.operators.grid import at_levels, locate_pixels, snap_points, with_tile_key
+from tessera.operators.grid import at_levels, locate_pixels, snap_points, with_tile_address, with_tile_key
 from tessera.operators.raster import rasterize, spread_tiles
-from tessera.plans.build import encode_store, pyramid_pixels, pyramid_tiles, stage
+from tessera.plans.build import encode_store, pyramid_pixels, pyramid_pixels_in, pyramid_tiles, stage
 from tessera.sources.store import upsert_tiles, write_tile_store
 
 STORE_ROW = ["tile_key", "z", "x", "y", "payload", "written_at"]
@@ -235,7 +235,8 @@ def repair_tile_store(
     """
     checked = stage(inspect_payloads(store.select(*STORE_ROW), tile_size))
     broken = checked.where(F.col("status") != codec.VALID).select("tile_key")
-    fresh = with_tile_key(pyramid_pixels(points, max_zoom, tile_size)).join(broken, "tile_key", "left_semi")
+    wanted = with_tile_address(broken).where(F.col("tile_key") == G.tile_key())
+    fresh = pyramid_pixels_in(points, wanted, max_zoom, tile_size)
     rebuilt = stage(encode_store(rasterize(fresh, tile_size), tile_size)
                     .withColumn("written_at", F.current_timestamp()))
     kept = checked.where(F.col("status") == codec.VALID).select(*STORE_ROW)

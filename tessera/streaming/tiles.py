@@ -38,17 +38,26 @@ def _read_or_none(spark: SparkSession, path: str):
         return None
 
 
-def current_store(spark: SparkSession, store_path: str, before_batch: int | None = None):
-    """Latest version of every tile in a versioned store (optionally only batches < ``before_batch``)."""
+def current_store(
+    spark: SparkSession, store_path: str, before_batch: int | None = None, keys: DataFrame | None = None
+):
+    """Latest version of every tile in a versioned store, or None before the first batch.
+
+    ``before_batch`` limits the versions to earlier batches (folder pruning);
+    ``keys`` limits the tiles. The latest batch per key is found on keys
+    alone, so payloads are read for the winning versions only.
+    """
     versions = _read_or_none(spark, store_path)
     if versions is None:
         return None
     if before_batch is not None:
         versions = versions.where(F.col("batch") < before_batch)
-    latest = versions.groupBy("tile_key").agg(
-        F.max_by(F.struct("z", "x", "y", "payload", "written_at", "batch"), "batch").alias("t")
+    if keys is not None:
+        versions = versions.join(keys, "tile_key", "left_semi")
+    latest = versions.groupBy("tile_key").agg(F.max("batch").alias("batch"))
+    return versions.join(latest, ["tile_key", "batch"], "left_semi").select(
+        "tile_key", "z", "x", "y", "payload", "written_at", "batch"
     )
-    return latest.select("tile_key", "t.z", "t.x", "t.y", "t.payload", "t.written_at", "t.batch")
 
 
 def apply_points(
@@ -59,9 +68,9 @@ def apply_points(
     spark = batch.sparkSession
     new_px = stage(with_tile_key(pyramid_pixels(batch.select("lat_e7", "lon_e7"), max_zoom, tile_size)))
     touched = new_px.select("tile_key").distinct()
-    before = current_store(spark, store_path, before_batch=batch_id)
+    before = current_store(spark, store_path, before_batch=batch_id, keys=touched)
     if before is not None:
-        hit = before.join(touched, "tile_key", "left_semi").select("tile_key", "z", "x", "y", "payload")
+        hit = before.select("tile_key", "z", "x", "y", "payload")
         decoded = decoded_store(hit, tile_size)
         old_px = valid_pixels(decoded, tile_size)
         old_counts = decoded.select("tile_key", F.coalesce("n_pixels", F.lit(0)).alias("n_before"))
