@@ -38,12 +38,44 @@ PAYLOAD_INFO = T.StructType(
 )
 
 
-def render(idx, tile_size: int) -> bytes:
-    """Dense 0/1 raster bytes of one tile from its set pixel indices."""
-    raster = np.zeros(tile_size * tile_size, dtype=np.uint8)
-    if idx is not None and len(idx):
-        raster[np.asarray(idx, dtype=np.int64)] = 1
-    return raster.tobytes()
+class Canvas:
+    """One zeroed raster reused for every tile of a batch.
+
+    A tile is drawn by setting its pixels, used while drawn, then cleared by
+    resetting the same pixels. Reusing the buffer avoids allocating and
+    copying a fresh ``tile_size * tile_size`` array per tile, which costs as
+    much as compressing it.
+    """
+
+    def __init__(self, tile_size: int):
+        self.raster = np.zeros(tile_size * tile_size, dtype=np.uint8)
+
+    def apply(self, idx, fn):
+        """``fn(raster)`` with the pixels ``idx`` set; the raster is clear again afterwards."""
+        pos = None if idx is None or not len(idx) else np.asarray(idx, dtype=np.int64)
+        if pos is None:
+            return fn(self.raster)
+        self.raster[pos] = 1
+        try:
+            return fn(self.raster)
+        finally:
+            self.raster[pos] = 0
+
+
+def set_pixels(raster: np.ndarray, n_set: int) -> np.ndarray:
+    """Ascending indices (int32) of the nonzero bytes of a raster with ``n_set`` of them.
+
+    Sparse rasters are scanned eight bytes at a time and only the nonzero
+    words are expanded, which is several times faster than a byte scan.
+    """
+    whole = len(raster) // 8 * 8
+    if n_set * 64 > len(raster) or whole == 0:
+        return np.flatnonzero(raster).astype(np.int32)
+    hit = np.flatnonzero(raster[:whole].view(np.uint64))
+    row, col = np.nonzero(raster[:whole].reshape(-1, 8)[hit])
+    head = hit[row] * 8 + col
+    tail = np.flatnonzero(raster[whole:]) + whole
+    return np.concatenate([head, tail]).astype(np.int32)
 
 
 def inflate(payload, tile_size: int):
@@ -62,7 +94,7 @@ def inflate(payload, tile_size: int):
     if not inflater.eof or len(data) != size:
         return None
     raster = np.frombuffer(data, dtype=np.uint8)
-    if (raster > 1).any():
+    if raster.max() > 1:
         return None
     return raster
 
@@ -72,7 +104,8 @@ def compress_udf(tile_size: int):
 
     @F.pandas_udf(T.BinaryType())
     def compress_raster(idx: pd.Series) -> pd.Series:
-        return pd.Series([zlib.compress(render(v, tile_size)) for v in idx], dtype=object)
+        canvas = Canvas(tile_size)
+        return pd.Series([canvas.apply(v, zlib.compress) for v in idx], dtype=object)
 
     return compress_raster
 
@@ -99,10 +132,11 @@ def payload_info_udf(tile_size: int, with_idx: bool = False):
                 md5.append(None)
                 idx.append(None)
                 continue
+            n_set = int(np.count_nonzero(raster))
             status.append(VALID)
-            n_pixels.append(int(np.count_nonzero(raster)))
-            md5.append(hashlib.md5(raster.tobytes()).hexdigest())
-            idx.append(np.flatnonzero(raster).astype(np.int32) if with_idx else None)
+            n_pixels.append(n_set)
+            md5.append(hashlib.md5(raster).hexdigest())
+            idx.append(set_pixels(raster, n_set) if with_idx else None)
         out = {
             "status": pd.Series(status, dtype=object),
             "n_pixels": pd.Series(n_pixels, dtype="Int64"),
@@ -123,7 +157,7 @@ def payload_pixels_udf(tile_size: int):
         out = []
         for p in payload:
             raster = None if p is None else inflate(p, tile_size)
-            out.append(None if raster is None else np.flatnonzero(raster).astype(np.int32))
+            out.append(None if raster is None else set_pixels(raster, int(np.count_nonzero(raster))))
         return pd.Series(out, dtype=object)
 
     return payload_pixels
@@ -134,7 +168,8 @@ def raster_md5_udf(tile_size: int):
 
     @F.pandas_udf(T.StringType())
     def raster_md5(idx: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.md5(render(v, tile_size)).hexdigest() for v in idx], dtype=object)
+        canvas = Canvas(tile_size)
+        return pd.Series([canvas.apply(v, lambda r: hashlib.md5(r).hexdigest()) for v in idx], dtype=object)
 
     return raster_md5
 
