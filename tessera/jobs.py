@@ -16,7 +16,7 @@ from tessera.functions import grid as G
 from tessera.operators import bounds, encoding, grid, pyramid, raster
 from tessera.operators.sort import sort_tiles as order_tiles
 from tessera.operators.sort import with_position
-from tessera.plans import build, lines, maintenance, reports
+from tessera.plans import build, changes, lines, maintenance, reports
 from tessera.session import scratch_path
 from tessera.sources import points as P
 from tessera.sources import store as S
@@ -28,6 +28,9 @@ RECENT_CUTOFF = "2026-07-01 00:00:00"
 # Recording period of build_tiles_for_period: [start, end).
 PERIOD_START = "2026-04-01 00:00:00"
 PERIOD_END = "2026-07-01 00:00:00"
+# The period that coverage_change_between_periods compares with the one above: [start, end).
+NEXT_PERIOD_START = "2026-07-01 00:00:00"
+NEXT_PERIOD_END = "2026-10-01 00:00:00"
 # Region of build_tiles_for_bbox, inclusive, in 1e-7 degree.
 BBOX_LAT_E7 = (400000000, 520000000)
 BBOX_LON_E7 = (-50000000, 150000000)
@@ -300,6 +303,11 @@ def tiles_to_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stale_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored tiles that uploads arriving after the tile was written have touched."""
+    return changes.stale_tiles(_store(spark, tables_dir), _points(spark, tables_dir), _uploads(spark, tables_dir))
+
+
 # --- changing stores ----------------------------------------------------------
 
 
@@ -403,6 +411,13 @@ def points_in_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.points_in_tile(_points(spark, tables_dir), DRILL_TILE_KEY)
 
 
+def coverage_change_between_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tile of every level: pixels set by the fixes of one quarter, of the next, and of both."""
+    return changes.coverage_change(
+        _points(spark, tables_dir), (PERIOD_START, PERIOD_END), (NEXT_PERIOD_START, NEXT_PERIOD_END)
+    )
+
+
 # --- dump lines ---------------------------------------------------------------
 
 

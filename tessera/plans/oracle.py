@@ -256,6 +256,52 @@ lat_b AS (SELECT z::INT AS z, ((g >> z) // 1201)::INT AS y, min(v) AS lo, max(v)
 SELECT t.tile_key, t.z, a.lo AS lat_min_e4, a.hi AS lat_max_e4, o.lo AS lon_min_e4, o.hi AS lon_max_e4
 FROM tile_store t LEFT JOIN lat_b a ON a.z = t.z AND a.y = t.y LEFT JOIN lon_b o ON o.z = t.z AND o.x = t.x"""
 
+def _period_points(start: str, end: str) -> str:
+    return ("SELECT lat_e7, lon_e7 FROM gps_points "
+            f"WHERE recorded_at >= TIMESTAMPTZ '{start}+00' AND recorded_at < TIMESTAMPTZ '{end}+00'")
+
+
+_PERIOD_A_PIXELS = grid_sql("SELECT z, x, y, px, py FROM pixels",
+                            source=_period_points("2026-04-01 00:00:00", "2026-07-01 00:00:00"))
+_PERIOD_B_PIXELS = grid_sql("SELECT z, x, y, px, py FROM pixels",
+                            source=_period_points("2026-07-01 00:00:00", "2026-10-01 00:00:00"))
+
+COVERAGE_CHANGE_BETWEEN_PERIODS_SQL = f"""
+SELECT x || '-' || y || '-' || z AS tile_key, z,
+  count(*) FILTER (WHERE in_a) AS n_pixels_a, count(*) FILTER (WHERE in_b) AS n_pixels_b,
+  count(*) FILTER (WHERE in_a AND in_b) AS n_pixels_both,
+  CASE WHEN count(*) FILTER (WHERE in_a) = 0 THEN 'new'
+       WHEN count(*) FILTER (WHERE in_b) = 0 THEN 'gone'
+       WHEN count(*) FILTER (WHERE in_a AND in_b) = count(*) THEN 'same'
+       ELSE 'changed' END AS status
+FROM (SELECT coalesce(a.z, b.z) AS z, coalesce(a.x, b.x) AS x, coalesce(a.y, b.y) AS y,
+             a.z IS NOT NULL AS in_a, b.z IS NOT NULL AS in_b
+      FROM ({_PERIOD_A_PIXELS}) a FULL JOIN ({_PERIOD_B_PIXELS}) b
+        ON a.z = b.z AND a.x = b.x AND a.y = b.y AND a.px = b.px AND a.py = b.py)
+GROUP BY z, x, y"""
+
+STALE_TILES_SQL = """
+WITH rows AS (SELECT upload_id, lat_e7 // 1000 AS lat_e4, lon_e7 // 1000 AS lon_e4 FROM gps_points),
+fr AS (SELECT *, (abs(lon_e4)::FLOAT / 10000::FLOAT) % 1::FLOAT AS fx,
+                 (abs(lat_e4)::FLOAT / 10000::FLOAT) % 1::FLOAT AS fy FROM rows),
+located AS (SELECT upload_id,
+  (CASE WHEN lon_e4 < 0 THEN greatest(0, 179 + lon_e4 // 10000) ELSE 180 + lon_e4 // 10000 END)::BIGINT AS x,
+  (CASE WHEN lat_e4 > 0 THEN 90 ELSE 91 END - lat_e4 // 10000)::BIGINT AS y,
+  floor((CASE WHEN lon_e4 < 0 THEN 1::FLOAT - fx ELSE fx END) * 1200::FLOAT)::BIGINT AS px,
+  floor((CASE WHEN lat_e4 > 0 THEN 1::FLOAT - fy ELSE fy END) * 1200::FLOAT)::BIGINT AS py FROM fr),
+touched AS (SELECT DISTINCT upload_id, z::INT AS z, (((x * 1201 + px) >> z) // 1201)::INT AS x,
+                   (((y * 1201 + py) >> z) // 1201)::INT AS y FROM located, range(9) l(z)),
+dated AS (SELECT t.*, u.uploaded_at FROM touched t JOIN gps_uploads u USING (upload_id)),
+stored AS (SELECT DISTINCT tile_key, z, x, y, written_at FROM tile_store)
+SELECT s.tile_key, s.z, s.written_at, count(d.upload_id) AS n_uploads,
+  count(*) FILTER (WHERE d.uploaded_at > s.written_at) AS n_late_uploads,
+  max(d.uploaded_at) AS last_uploaded_at,
+  CASE WHEN count(d.upload_id) = 0 THEN 'unsupported'
+       WHEN count(*) FILTER (WHERE d.uploaded_at > s.written_at) > 0 THEN 'stale'
+       ELSE 'current' END AS status
+FROM stored s LEFT JOIN dated d ON d.z = s.z AND d.x = s.x AND d.y = s.y
+GROUP BY s.tile_key, s.z, s.x, s.y, s.written_at"""
+
 ORACLE_SQL = {
     "snap_points": SNAP_POINTS_SQL,
     "dedupe_points": DEDUPE_POINTS_SQL,
@@ -293,4 +339,6 @@ ORACLE_SQL = {
     "tiles_to_rebuild": TILES_TO_REBUILD_SQL,
     "export_tile_cells": EXPORT_TILE_CELLS_SQL,
     "tile_bounds": TILE_BOUNDS_SQL,
+    "coverage_change_between_periods": COVERAGE_CHANGE_BETWEEN_PERIODS_SQL,
+    "stale_tiles": STALE_TILES_SQL,
 }
