@@ -22,16 +22,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (not a folder), asked of its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isFile()
+
+
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, schema: str, max_files_per_batch: int = 1000
+) -> DataFrame:
     """Table ``name`` under ``tables_dir`` as a streaming source of its Parquet files.
 
     A table stored as a folder is streamed as such; a table stored as a single
     file is picked out of its folder by name, since file streams watch folders.
+    A micro-batch takes at most ``max_files_per_batch`` new files, so a large
+    backlog is worked off in bounded batches rather than one huge one.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    files = spark.read.parquet(path).inputFiles()
-    reader = spark.readStream.schema(schema)
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
+    if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
 
