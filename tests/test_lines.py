@@ -133,3 +133,36 @@ def test_text_reader(spark, workdir):
         f.write("lat,lon\n")
     with pytest.raises(Exception, match="malformed point line"):
         read_point_text(spark, path).collect()
+
+
+def _random_line(rng) -> str:
+    """A made-up dump line: mostly near-valid, with digits of several scripts and stray characters."""
+    digits = "0123456789" * 6 + "١٢٣٤٥٦٧٨٩٠" + "１２３４５６７８９０" + "੧੨३४"
+    def field():
+        kind = rng.random()
+        if kind < 0.05:
+            return rng.choice(["9223372036854775807", "-9223372036854775808", "9223372036854775808",
+                               "-9223372036854775809", "910000000", "909999999", "0"])
+        sign = rng.choice(["", "", "", "+", "-"])
+        body = "".join(rng.choice(digits) for _ in range(rng.randint(0, 21)))
+        noise = rng.choice(["", "", "", "", " ", "x", ".", "\t", "e", "²", "Ⅳ"])
+        at = rng.randint(0, len(body))
+        return sign + body[:at] + noise + body[at:]
+    n = rng.choice([0, 1, 2, 2, 2, 3, 4])
+    line = ",".join(field() for _ in range(n))
+    return line + rng.choice(["", "", "", ",", ",,", ";", "\r"])
+
+
+def test_random_lines_match_model(spark):
+    import random
+    rng = random.Random(20260701)
+    lines = [_random_line(rng) for _ in range(3000)]
+    df = _lines_df(spark, lines)
+    got = {r.line_id: r.reason for r in L.validate_point_lines(df).collect()}
+    want = {i + 1: reason(s)[0] for i, s in enumerate(lines) if reason(s)[0] is not None}
+    assert got == want
+    assert 200 < len(want) < 2900
+    good = [(i + 1, s) for i, s in enumerate(lines) if reason(s, grid=False)[0] is None]
+    valid = spark.createDataFrame(good, "line_id BIGINT, line STRING")
+    parsed = {r.line_id: (r.lat_e7, r.lon_e7) for r in read_points_strict(valid).collect()}
+    assert parsed == {i: reason(s, grid=False)[1] for i, s in good}
