@@ -337,6 +337,13 @@ def merge_points_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def merge_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tile recent uploads touch: stored state and pixels, and what merging them would add."""
+    return maintenance.merge_preview(
+        _store(spark, tables_dir), _points(spark, tables_dir), _uploads(spark, tables_dir), RECENT_CUTOFF
+    )
+
+
 def repair_tile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild unreadable stored tiles from the points, or drop them."""
     path = scratch_path(spark, "tile-store-repair")

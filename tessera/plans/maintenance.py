@@ -224,6 +224,43 @@ def merge_recent_points(
     return changed.select("tile_key")
 
 
+def merge_preview(
+    store: DataFrame, points: DataFrame, uploads: DataFrame, cutoff: str,
+    max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
+) -> DataFrame:
+    """What ``merge_recent_points`` would do, without encoding or writing anything.
+
+    Per tile touched by a recent upload: the stored row's state (``valid``,
+    ``unreadable`` or ``missing``), its set pixels (0 unless valid, as the
+    merge counts such tiles empty), the pixels the merge would add and the
+    pixel count after it. Only the touched stored tiles are decoded; new pixels
+    are matched against stored ones on pixel keys, so no tile is gathered whole.
+    """
+    fresh = recent_points(points.select("upload_id", "lat_e7", "lon_e7"), uploads, cutoff)
+    new_px = with_tile_key(pyramid_pixels(fresh, max_zoom, tile_size)).select("tile_key", "z", "px", "py")
+    touched = new_px.select("tile_key", "z").distinct()
+    hit = store.select(*STORE_ROW).join(touched.select("tile_key"), "tile_key", "left_semi")
+    decoded = stage(decoded_store(hit, tile_size))
+    old_px = valid_pixels(decoded, tile_size).select("tile_key", "px", "py")
+    added = new_px.join(old_px, ["tile_key", "px", "py"], "left_anti").groupBy("tile_key").agg(
+        F.count(F.lit(1)).alias("n_added")
+    )
+    stored = decoded.select("tile_key", "status", "n_pixels")
+    state = (
+        F.when(F.col("status").isNull(), F.lit("missing"))
+        .when(F.col("status") == codec.VALID, F.lit("valid"))
+        .otherwise(F.lit("unreadable"))
+    )
+    out = touched.join(stored, "tile_key", "left").join(added, "tile_key", "left")
+    before = F.when(F.col("status") == codec.VALID, F.col("n_pixels")).otherwise(F.lit(0)).cast("long")
+    n_added = F.coalesce(F.col("n_added"), F.lit(0)).cast("long")
+    return out.select(
+        "tile_key", F.col("z").cast("int").alias("z"), state.alias("stored"),
+        before.alias("n_stored_pixels"), n_added.alias("n_new_pixels"),
+        (before + n_added).alias("n_pixels_after"),
+    )
+
+
 def repair_tile_store(
     store: DataFrame, points: DataFrame, path: str,
     max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE, mode: str = "error",

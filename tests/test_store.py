@@ -204,6 +204,22 @@ def test_upsert_and_merge(spark, sf01):
     assert got == expected
 
 
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_merge_preview_matches_model(spark, tables, request):
+    d = request.getfixturevalue(tables)
+    new = fresh_pixels(d, grid_sql("SELECT z, x, y, px, py FROM pixels", source=RECENT))
+    valid, invalid = stored_pixels(d)
+    expected = {}
+    for k, (z, x, y, s) in new.items():
+        state = "valid" if k in valid else "unreadable" if k in invalid else "missing"
+        old = valid[k][3] if k in valid else set()
+        expected[k] = (z, state, len(old), len(s - old), len(s | old))
+    got = {r.tile_key: (r.z, r.stored, r.n_stored_pixels, r.n_new_pixels, r.n_pixels_after)
+           for r in jobs.merge_preview(spark, d).collect()}
+    assert got == expected
+    assert {"valid", "missing"} <= {v[1] for v in expected.values()}
+
+
 def test_resume_pyramid_from_level(spark, sf01):
     valid, _ = stored_pixels(sf01)
     level = {(x, y): s for z, x, y, s in valid.values() if z == 3}
