@@ -26,7 +26,7 @@ LAZY_JOBS = [
     "tile_pixel_counts", "base_tile_summary", "pyramid_level_summary", "densest_tiles",
     "hot_tiles_by_points", "upload_tile_footprint", "upload_marginal_coverage", "point_quality_report",
     "estimate_pyramid_size", "approx_distinct_points_per_tile", "points_in_tile", "validate_point_lines",
-    "coverage_change_between_periods", "stale_tiles",
+    "coverage_change_between_periods", "stale_tiles", "merge_preview",
 ]
 
 
