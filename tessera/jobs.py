@@ -398,6 +398,11 @@ def upload_marginal_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.upload_marginal_coverage(_points(spark, tables_dir), _uploads(spark, tables_dir))
 
 
+def upload_new_tiles_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload and level, in arrival order: tiles it touches and those no earlier upload touched."""
+    return changes.upload_new_tiles(_points(spark, tables_dir), _uploads(spark, tables_dir))
+
+
 def point_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row data-quality profile of the points."""
     return reports.point_quality_report(_points(spark, tables_dir), _uploads(spark, tables_dir))

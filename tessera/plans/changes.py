@@ -2,7 +2,8 @@
 
 ``coverage_change`` compares the pyramids of two recording periods pixel by
 pixel. ``stale_tiles`` finds stored tiles that uploads arriving after the tile
-was written have touched. Both scan the points once and reduce them with
+was written have touched, and ``upload_new_tiles`` the tiles each upload was
+first to touch. Both scan the points once and reduce them with
 partial aggregation, keyed per pixel or per (upload, tile), before any
 per-tile grouping, so neither a hot tile nor a hot upload lands whole in one task.
 """
@@ -79,6 +80,47 @@ def coverage_change(
     )
 
 
+def upload_tiles(
+    points: DataFrame, uploads: DataFrame,
+    max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
+) -> DataFrame:
+    """Distinct ``upload_id, uploaded_at, z, x, y``: the tiles of every level each known upload touches.
+
+    Points are placed at every level and reduced to distinct (upload, tile)
+    pairs in the scan stage, by partial aggregation, before the shuffle.
+    Points of uploads missing from ``uploads`` are left out.
+    """
+    located = locate_pixels(snap_points(points.select("upload_id", "lat_e7", "lon_e7")), tile_size)
+    levels = at_levels(located.select("upload_id", "x", "y", "px", "py"), max_zoom, tile_size)
+    touched = levels.select("upload_id", "z", "x", "y").distinct()
+    return touched.join(uploads.select("upload_id", "uploaded_at"), "upload_id")
+
+
+def upload_new_tiles(
+    points: DataFrame, uploads: DataFrame,
+    max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
+) -> DataFrame:
+    """Per upload and level: tiles it touches, and those no earlier upload touched.
+
+    Arrival order is ``(uploaded_at, upload_id)``. A tile's first upload is a
+    ``min`` keyed by tile, so neither a hot tile nor a hot upload is gathered
+    into one task.
+    """
+    dated = upload_tiles(points, uploads, max_zoom, tile_size)
+    first = (
+        dated.groupBy("z", "x", "y")
+        .agg(F.min(F.struct("uploaded_at", "upload_id")).alias("first"))
+        .groupBy(F.col("first.upload_id").alias("upload_id"), "z")
+        .agg(F.count(F.lit(1)).alias("n_new_tiles"))
+    )
+    totals = dated.groupBy("upload_id", "uploaded_at", "z").agg(F.count(F.lit(1)).alias("n_tiles"))
+    return totals.join(first, ["upload_id", "z"], "left").select(
+        "upload_id", "uploaded_at", F.col("z").cast("int").alias("z"),
+        F.col("n_tiles").cast("long"),
+        F.coalesce(F.col("n_new_tiles"), F.lit(0)).cast("long").alias("n_new_tiles"),
+    )
+
+
 def stale_tiles(
     store: DataFrame, points: DataFrame, uploads: DataFrame,
     max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
@@ -94,10 +136,7 @@ def stale_tiles(
     levels are expanded, in the scan stage, so the join with the store sees
     one row per upload and tile, not per point.
     """
-    located = locate_pixels(snap_points(points.select("upload_id", "lat_e7", "lon_e7")), tile_size)
-    levels = at_levels(located.select("upload_id", "x", "y", "px", "py"), max_zoom, tile_size)
-    touched = levels.select("upload_id", "z", "x", "y").distinct()
-    dated = touched.join(uploads.select("upload_id", "uploaded_at"), "upload_id")
+    dated = upload_tiles(points, uploads, max_zoom, tile_size)
     stored = store.select("tile_key", "z", "x", "y", "written_at").distinct()
     joined = stored.join(dated, ["z", "x", "y"], "left")
     per_tile = joined.groupBy("tile_key", "z", "x", "y", "written_at").agg(

@@ -280,6 +280,26 @@ FROM (SELECT coalesce(a.z, b.z) AS z, coalesce(a.x, b.x) AS x, coalesce(a.y, b.y
         ON a.z = b.z AND a.x = b.x AND a.y = b.y AND a.px = b.px AND a.py = b.py)
 GROUP BY z, x, y"""
 
+_UPLOAD_TILES_CTES = """
+rows AS (SELECT upload_id, lat_e7 // 1000 AS lat_e4, lon_e7 // 1000 AS lon_e4 FROM gps_points),
+fr AS (SELECT *, (abs(lon_e4)::FLOAT / 10000::FLOAT) % 1::FLOAT AS fx,
+                 (abs(lat_e4)::FLOAT / 10000::FLOAT) % 1::FLOAT AS fy FROM rows),
+located AS (SELECT upload_id,
+  (CASE WHEN lon_e4 < 0 THEN greatest(0, 179 + lon_e4 // 10000) ELSE 180 + lon_e4 // 10000 END)::BIGINT AS x,
+  (CASE WHEN lat_e4 > 0 THEN 90 ELSE 91 END - lat_e4 // 10000)::BIGINT AS y,
+  floor((CASE WHEN lon_e4 < 0 THEN 1::FLOAT - fx ELSE fx END) * 1200::FLOAT)::BIGINT AS px,
+  floor((CASE WHEN lat_e4 > 0 THEN 1::FLOAT - fy ELSE fy END) * 1200::FLOAT)::BIGINT AS py FROM fr),
+touched AS (SELECT DISTINCT upload_id, z::INT AS z, (((x * 1201 + px) >> z) // 1201)::INT AS x,
+                   (((y * 1201 + py) >> z) // 1201)::INT AS y FROM located, range(9) l(z)),
+dated AS (SELECT t.*, u.uploaded_at FROM touched t JOIN gps_uploads u USING (upload_id))"""
+
+UPLOAD_NEW_TILES_BY_LEVEL_SQL = f"""
+WITH {_UPLOAD_TILES_CTES},
+firsts AS (SELECT z, x, y, arg_min(upload_id, (uploaded_at, upload_id)) AS upload_id FROM dated GROUP BY z, x, y)
+SELECT upload_id, uploaded_at, z, count(*) AS n_tiles,
+       (SELECT count(*) FROM firsts f WHERE f.upload_id = d.upload_id AND f.z = d.z) AS n_new_tiles
+FROM dated d GROUP BY upload_id, uploaded_at, z"""
+
 STALE_TILES_SQL = """
 WITH rows AS (SELECT upload_id, lat_e7 // 1000 AS lat_e4, lon_e7 // 1000 AS lon_e4 FROM gps_points),
 fr AS (SELECT *, (abs(lon_e4)::FLOAT / 10000::FLOAT) % 1::FLOAT AS fx,
@@ -341,4 +361,5 @@ ORACLE_SQL = {
     "tile_bounds": TILE_BOUNDS_SQL,
     "coverage_change_between_periods": COVERAGE_CHANGE_BETWEEN_PERIODS_SQL,
     "stale_tiles": STALE_TILES_SQL,
+    "upload_new_tiles_by_level": UPLOAD_NEW_TILES_BY_LEVEL_SQL,
 }

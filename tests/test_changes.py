@@ -96,3 +96,21 @@ def test_stale_tiles_matches_upload_tiles(spark):
     assert len(got) == len(keys)
     assert {r.tile_key: (r.n_uploads, r.n_late_uploads, r.last_uploaded_at, r.status) for r in got} == want
     assert {"unsupported", "stale", "current"} <= {w[3] for w in want.values()}
+
+
+def test_upload_new_tiles_breaks_arrival_ties_by_id(spark):
+    # Made-up uploads: 21 and 20 arrive at the same instant, 22 later; all touch one place.
+    rows = [(1, 21, 455000000, 72000000, None), (2, 20, 455000000, 72000000, None),
+            (3, 22, 455000000, 72000000, None), (4, 22, -338000000, -705000000, None),
+            (5, 77, 100000000, 100000000, None)]
+    uploads = [(20, ts("2026-05-01")), (21, ts("2026-05-01")), (22, ts("2026-06-01"))]
+    got = {(r.upload_id, r.z): (r.n_tiles, r.n_new_tiles) for r in changes.upload_new_tiles(
+        spark.createDataFrame(rows, POINTS), spark.createDataFrame(uploads, UPLOADS)).collect()}
+    far = set(_pixel_sets(spark, [rows[3]]))
+    near = set(_pixel_sets(spark, [rows[0]]))
+    for z in range(9):
+        assert got[(20, z)] == (1, 1) and got[(21, z)] == (1, 0)
+        level_far = {k for k in far if k.endswith(f"-{z}")}
+        level_near = {k for k in near if k.endswith(f"-{z}")}
+        assert got[(22, z)] == (len(level_far | level_near), len(level_far - level_near))
+    assert all(u != 77 for u, _ in got)

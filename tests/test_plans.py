@@ -27,6 +27,7 @@ LAZY_JOBS = [
     "hot_tiles_by_points", "upload_tile_footprint", "upload_marginal_coverage", "point_quality_report",
     "estimate_pyramid_size", "approx_distinct_points_per_tile", "points_in_tile", "validate_point_lines",
     "coverage_change_between_periods", "stale_tiles", "merge_preview",
+    "upload_new_tiles_by_level",
 ]
 
 
