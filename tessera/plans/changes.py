@@ -134,16 +134,23 @@ def stale_tiles(
 
     The points are reduced to distinct (upload, tile) pairs right after the
     levels are expanded, in the scan stage, so the join with the store sees
-    one row per upload and tile, not per point.
+    one row per upload and tile, not per point. That join is inner, and
+    adaptive execution can split a hot tile's partition; the per-tile counts
+    are then joined back onto the stored rows, one row per tile.
     """
     dated = upload_tiles(points, uploads, max_zoom, tile_size)
     stored = store.select("tile_key", "z", "x", "y", "written_at").distinct()
-    joined = stored.join(dated, ["z", "x", "y"], "left")
-    per_tile = joined.groupBy("tile_key", "z", "x", "y", "written_at").agg(
-        F.count("upload_id").alias("n_uploads"),
+    versions = stored.select("z", "x", "y", "written_at").distinct()
+    # Inner join, so adaptive execution may split a tile that very many uploads touch.
+    hits = versions.join(dated, ["z", "x", "y"]).groupBy("z", "x", "y", "written_at").agg(
+        F.count(F.lit(1)).alias("n_uploads"),
         F.count(F.when(F.col("uploaded_at") > F.col("written_at"), F.lit(1))).alias("n_late_uploads"),
         F.max("uploaded_at").alias("last_uploaded_at"),
     )
+    per_tile = stored.join(hits, ["z", "x", "y", "written_at"], "left").withColumns({
+        "n_uploads": F.coalesce(F.col("n_uploads"), F.lit(0)),
+        "n_late_uploads": F.coalesce(F.col("n_late_uploads"), F.lit(0)),
+    })
     status = (
         F.when(F.col("n_uploads") == 0, F.lit("unsupported"))
         .when(F.col("n_late_uploads") > 0, F.lit("stale"))
