@@ -42,7 +42,7 @@ CUSTOM_TILE_SIZE = 257
 CUSTOM_MAX_ZOOM = 4
 # Stored level that resume_pyramid_from_level rebuilds from.
 RESUME_FROM_LEVEL = 3
-# Tile drilled into by points_in_tile: the busiest base tile of the data.
+# Tile drilled into by points_in_tile.
 DRILL_TILE_KEY = "188-43-0"
 
 

@@ -51,3 +51,27 @@ def test_points_in_upper_tile(spark, sf01):
     pixels = {(r.px, r.py) for r in drilled.select("px", "py").distinct().collect()}
     want = pyramid.where((F.col("z") == 5) & (F.col("x") == top.x) & (F.col("y") == top.y))
     assert pixels == {(r.px, r.py) for r in want.collect()}
+
+
+def test_points_in_tile_window_loses_nothing(spark):
+    """The degree window applied before the drill-down never drops a point of the tile."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tessera.plans.reports import locate_points_all_levels, points_in_tile
+
+    rng = random.Random(7)
+    # Made-up points over the whole grid, past the poles and the antimeridian too.
+    rows = [(i, rng.randint(-950000000, 909999999), rng.randint(-1855000000, 1855000000)) for i in range(3000)]
+    rows += [(3000 + i, lat, lon) for i, (lat, lon) in enumerate(
+        [(0, 0), (-1000, -1000), (909999999, 1800000000), (-950000000, -1855000000), (5000000, -1799999000)])]
+    pts = spark.createDataFrame(rows, "point_id BIGINT, lat_e7 BIGINT, lon_e7 BIGINT")
+    located = locate_points_all_levels(pts).cache()
+    keys = [r.tile_key for r in located.select("tile_key", "z").distinct().orderBy("z", "tile_key").collect()]
+    picked = rng.sample(keys, 12) + [k for k in keys if k.startswith("0-") or k.endswith("-8")][:6]
+    for key in picked:
+        want = {(r.lat_e4, r.lon_e4, r.px, r.py) for r in located.where(F.col("tile_key") == key).collect()}
+        got = {(r.lat_e4, r.lon_e4, r.px, r.py) for r in points_in_tile(pts, key).collect()}
+        assert got == want, key
+    located.unpersist()
