@@ -3,9 +3,9 @@
 ``coverage_change`` compares the pyramids of two recording periods pixel by
 pixel. ``stale_tiles`` finds stored tiles that uploads arriving after the tile
 was written have touched, and ``upload_new_tiles`` the tiles each upload was
-first to touch. Both scan the points once and reduce them with
-partial aggregation, keyed per pixel or per (upload, tile), before any
-per-tile grouping, so neither a hot tile nor a hot upload lands whole in one task.
+first to touch. Each scans the points once and reduces them with partial
+aggregation, keyed per pixel or per (upload, tile), before any per-tile
+grouping, so neither a hot tile nor a hot upload lands whole in one task.
 """
 
 from __future__ import annotations
