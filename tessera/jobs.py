@@ -475,6 +475,17 @@ def stream_tile_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_tiles.read_change_feed(spark, feed_path)
 
 
+def stream_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tile of a store kept current from streamed points: versions held and when they were written."""
+    store_path = scratch_path(spark, "history-store")
+    query = stream_tiles.stream_points_to_tiles(
+        P.stream_table(spark, tables_dir, "gps_points", P.POINTS_SCHEMA),
+        store_path, scratch_path(spark, "history-checkpoint"),
+    )
+    query.awaitTermination()
+    return stream_tiles.store_history(spark, store_path)
+
+
 def stream_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge streamed dump lines into accepted points and a quarantine; returns the points."""
     path = scratch_path(spark, "stream-lines")

@@ -132,6 +132,23 @@ def compact_store(spark: SparkSession, store_path: str, path: str, mode: str = "
     write_tile_store(latest.drop("batch"), path, mode)
 
 
+def store_history(spark: SparkSession, store_path: str) -> DataFrame:
+    """Per tile of a versioned store: versions held, first and last batch and write time.
+
+    Reads keys, batches and times only, never payloads, so it is cheap to run
+    before deciding whether ``compact_store`` is due.
+    """
+    versions = spark.read.parquet(store_path).select("tile_key", "z", "batch", "written_at")
+    return versions.groupBy("tile_key", "z").agg(
+        F.count(F.lit(1)).cast("long").alias("n_versions"),
+        F.min("batch").cast("long").alias("first_batch"),
+        F.max("batch").cast("long").alias("last_batch"),
+        F.min("written_at").alias("first_written_at"),
+        F.max("written_at").alias("last_written_at"),
+    ).select("tile_key", F.col("z").cast("int").alias("z"), "n_versions", "first_batch", "last_batch",
+             "first_written_at", "last_written_at")
+
+
 def store_digests(spark: SparkSession, store_path: str, tile_size: int = G.DEFAULT_TILE_SIZE) -> DataFrame:
     """``tile_key, z, x, y, n_pixels, raster_md5`` of the latest version of every tile."""
     latest = current_store(spark, store_path)

@@ -67,6 +67,13 @@ def test_points_stream_restarts_and_replay(spark, sf001, workdir):
     assert all(c.n_pixels_after > c.n_pixels_before for c in changes)
     final = {r.tile_key for r in stream_tiles.store_digests(spark, store).collect()}
     assert {c.tile_key for c in changes} == final
+    batches = {}
+    for c in changes:
+        batches.setdefault(c.tile_key, []).append(c.batch_id)
+    history = {r.tile_key: (r.n_versions, r.first_batch, r.last_batch)
+               for r in stream_tiles.store_history(spark, store).collect()}
+    assert history == {k: (len(v), min(v), max(v)) for k, v in batches.items()}
+    assert max(h[0] for h in history.values()) > 1
     compacted = os.path.join(workdir, "compacted")
     stream_tiles.compact_store(spark, store, compacted)
     from tessera.plans.build import read_store_digests
