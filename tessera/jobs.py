@@ -23,14 +23,15 @@ from tessera.sources import store as S
 from tessera.streaming import lines as stream_lines
 from tessera.streaming import tiles as stream_tiles
 
+# Instants carry a zone ("Z" is UTC), so they do not depend on the session time zone.
 # Uploads at or after this instant count as recent (store maintenance jobs).
-RECENT_CUTOFF = "2026-07-01 00:00:00"
+RECENT_CUTOFF = "2026-07-01 00:00:00Z"
 # Recording period of build_tiles_for_period: [start, end).
-PERIOD_START = "2026-04-01 00:00:00"
-PERIOD_END = "2026-07-01 00:00:00"
+PERIOD_START = "2026-04-01 00:00:00Z"
+PERIOD_END = "2026-07-01 00:00:00Z"
 # The period that coverage_change_between_periods compares with the one above: [start, end).
-NEXT_PERIOD_START = "2026-07-01 00:00:00"
-NEXT_PERIOD_END = "2026-10-01 00:00:00"
+NEXT_PERIOD_START = "2026-07-01 00:00:00Z"
+NEXT_PERIOD_END = "2026-10-01 00:00:00Z"
 # Region of build_tiles_for_bbox, inclusive, in 1e-7 degree.
 BBOX_LAT_E7 = (400000000, 520000000)
 BBOX_LON_E7 = (-50000000, 150000000)

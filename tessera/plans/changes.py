@@ -32,8 +32,9 @@ def coverage_change(
 ) -> DataFrame:
     """Per tile of every level set in either period: pixels set in A, in B and in both.
 
-    A period is ``[start, end)`` on ``recorded_at``; fixes without a time fall
-    in neither. Each point row carries a bit per period it falls in. The bits
+    A period is ``[start, end)`` on ``recorded_at``, as timestamp text; give it
+    a zone (``...Z``), or it is read in the session time zone. Fixes without a
+    time fall in neither. Each point row carries a bit per period it falls in. The bits
     are ORed per base pixel, then per level pixel, then counted per tile, in
     one scan and three aggregations with partial aggregation on the map side.
     The span from the earliest start to the latest end is a plain range on

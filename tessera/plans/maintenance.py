@@ -161,7 +161,11 @@ def diff_tile_stores(
 
 
 def recent_points(points: DataFrame, uploads: DataFrame, cutoff: str) -> DataFrame:
-    """Points whose upload arrived at or after ``cutoff`` (points of unknown uploads are dropped)."""
+    """Points whose upload arrived at or after ``cutoff`` (points of unknown uploads are dropped).
+
+    ``cutoff`` is timestamp text; give it a zone (``...Z`` or ``...+02:00``),
+    or it is read in the session time zone.
+    """
     recent = uploads.where(F.col("uploaded_at") >= F.lit(cutoff).cast("timestamp")).select("upload_id")
     return points.join(recent, "upload_id", "left_semi")
 

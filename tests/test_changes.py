@@ -114,3 +114,19 @@ def test_upload_new_tiles_breaks_arrival_ties_by_id(spark):
         level_near = {k for k in near if k.endswith(f"-{z}")}
         assert got[(22, z)] == (len(level_far | level_near), len(level_far - level_near))
     assert all(u != 77 for u, _ in got)
+
+
+def test_zoned_periods_hold_in_any_session_time_zone(spark):
+    # Made-up fix at 02:00 UTC on the cutoff day, the evening before in New York.
+    rows = [(1, 10, 455000000, 72000000, dt.datetime(2026, 7, 1, 2, 0, tzinfo=dt.timezone.utc))]
+    a = ("2026-04-01 00:00:00Z", "2026-07-01 00:00:00Z")
+    b = ("2026-07-01 00:00:00Z", "2026-10-01 00:00:00Z")
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set(key, zone)
+            got = changes.coverage_change(spark.createDataFrame(rows, POINTS), a, b).collect()
+            assert {(r.n_pixels_a, r.n_pixels_b, r.status) for r in got} == {(0, 1, "new")}, zone
+    finally:
+        spark.conf.set(key, before)

@@ -75,3 +75,16 @@ def test_points_in_tile_window_loses_nothing(spark):
         got = {(r.lat_e4, r.lon_e4, r.px, r.py) for r in points_in_tile(pts, key).collect()}
         assert got == want, key
     located.unpersist()
+
+
+@pytest.mark.parametrize("name", ["tiles_to_rebuild", "build_tiles_for_period", "coverage_change_between_periods"])
+def test_time_cutoffs_do_not_depend_on_session_time_zone(spark, sf01, name):
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    try:
+        utc = sorted(tuple(r) for r in getattr(jobs, name)(spark, sf01).collect())
+        spark.conf.set(key, "America/New_York")
+        local = sorted(tuple(r) for r in getattr(jobs, name)(spark, sf01).collect())
+    finally:
+        spark.conf.set(key, before)
+    assert local == utc
