@@ -7,22 +7,30 @@ never forces a recomputation from the raw points.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, taken from ``spark.checkpoint.dir`` if not yet set."""
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir`` if not yet set.
+
+    On a cluster the setting is required. In local mode every executor runs in
+    this process, so a fresh local folder is shared by all of them and is used
+    when the setting is missing.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="tessera-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
