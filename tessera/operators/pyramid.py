@@ -3,8 +3,8 @@
 Level ``z + 1`` is the 2 x 2 OR of level ``z``. Mosaicking four sibling tiles
 and halving is the same as halving the global pixel coordinate
 ``g = x * tile_size + px``, so on sparse pixel rows a level step is a
-projection and a ``distinct``, and all levels at once are one ``explode`` and
-one ``distinct`` (``build_pyramid``).
+projection and a ``distinct``, and all levels above the base at once are one
+``explode`` and one ``distinct`` (``build_pyramid``).
 """
 
 from __future__ import annotations
@@ -19,8 +19,18 @@ from tessera.operators.grid import at_levels, with_parent
 def build_pyramid(
     base: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE
 ) -> DataFrame:
-    """Distinct set pixels ``z, x, y, px, py`` of levels 0..max_zoom from distinct base pixels."""
-    return at_levels(base.select("x", "y", "px", "py"), max_zoom, tile_size).distinct()
+    """Distinct set pixels ``z, x, y, px, py`` of levels 0..max_zoom from distinct base pixels.
+
+    ``base`` must already be distinct, so level 0 passes through as it is and
+    only levels 1..max_zoom go through the second deduplication. Level 0 is
+    the largest level, so this keeps its rows out of that shuffle.
+    """
+    pixels = base.select("x", "y", "px", "py")
+    level0 = pixels.select(F.lit(0).alias("z"), "x", "y", "px", "py")
+    if max_zoom < 1:
+        return level0
+    upper = at_levels(pixels, max_zoom, tile_size, min_zoom=1).distinct()
+    return level0.unionByName(upper)
 
 
 def density_pyramid(

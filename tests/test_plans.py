@@ -64,7 +64,11 @@ def test_store_build_reads_two_columns_and_dedupes_per_pixel(spark, sf001):
     tiles = build.encode_store(build.pyramid_tiles(read_table(spark, sf001, "gps_points")))
     plan = _plan(tiles)
     scans = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
-    assert scans == ["struct<lat_e7:bigint,lon_e7:bigint>"]
+    assert set(scans) == {"struct<lat_e7:bigint,lon_e7:bigint>"}
+    # Level 0 and the upper levels share the base-pixel shuffle: one scan once executed.
+    tiles.collect()
+    final = _plan(tiles).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
     keys = _exchange_keys(plan)
     # Printed top-down: the tile grouping, then the level pixels, then the base pixels.
     assert keys[-1] == ["x", "y", "px", "py"] or set(keys[-1]) == {"z", "x", "y", "px", "py"}
