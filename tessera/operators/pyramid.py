@@ -38,13 +38,17 @@ def density_pyramid(
 ) -> DataFrame:
     """Per set pixel of every level, ``n`` = rows of ``located`` (distinct snapped points) on it.
 
-    Base pixels are counted first, so the nine-fold expansion runs over pixels,
-    not points; upper levels sum those counts.
+    Base pixels are counted first, so the expansion runs over pixels, not
+    points. Level 0 is those counts as they are; upper levels sum them.
     """
-    hits = located.groupBy("x", "y", "px", "py").agg(F.count(F.lit(1)).alias("n"))
-    return at_levels(hits, max_zoom, tile_size).groupBy("z", "x", "y", "px", "py").agg(
+    hits = located.groupBy("x", "y", "px", "py").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    level0 = hits.select(F.lit(0).alias("z"), "x", "y", "px", "py", "n")
+    if max_zoom < 1:
+        return level0
+    upper = at_levels(hits, max_zoom, tile_size, min_zoom=1).groupBy("z", "x", "y", "px", "py").agg(
         F.sum("n").cast("long").alias("n")
     )
+    return level0.unionByName(upper)
 
 
 def pyramid_step(pixels: DataFrame, tile_size: int = G.DEFAULT_TILE_SIZE) -> DataFrame:
