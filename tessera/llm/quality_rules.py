@@ -75,13 +75,17 @@ def text_statistics(text: Column) -> Column:
 
 
 def features(rows: np.ndarray) -> np.ndarray:
-    """Scale-free features of rows of statistics: shares and mean lengths rather than totals."""
+    """Scale-free features of rows of statistics: shares and mean lengths rather than totals.
+
+    One repeated line, such as a heading that also closes the text, is usual.
+    Beyond a symbol in every other word, more symbols say nothing more.
+    """
     c = dict(zip(COUNTS, rows.astype(np.float64).T))
     words, chars = np.maximum(c["n_words"], 1), np.maximum(c["word_chars"], 1)
     letters = np.maximum(c["n_upper"] + c["n_lower"], 1)
     return np.stack([
-        np.log(chars / words), np.minimum(c["n_symbols"] / words, 2), c["n_upper"] / letters, c["n_digits"] / chars,
-        np.minimum(c["n_marks"] / words, 3), c["n_dup_lines"] / np.maximum(c["n_lines"], 1), c["n_repeat_words"] / words,
+        np.log(chars / words), np.minimum(c["n_symbols"] / words, 0.5), c["n_upper"] / letters, c["n_digits"] / chars,
+        np.minimum(c["n_marks"] / words, 3), np.maximum(c["n_dup_lines"] - 1, 0) / np.maximum(c["n_lines"], 1), c["n_repeat_words"] / words,
         c["n_same_as_last"] / words, c["n_distinct_words"] / words ** 0.85, (c["n_upper"] + c["n_lower"]) / chars,
     ], axis=1)
 
@@ -166,7 +170,7 @@ def anomaly(stats: Column, forest: IsolationForest | None) -> Column:
 
 
 def fit_rules(
-    stats: DataFrame, labels: DataFrame, key: str = "doc_id", max_fit_rows: int = 20_000, max_good_loss: float = 0.005
+    stats: DataFrame, labels: DataFrame, key: str = "doc_id", max_fit_rows: int = 20_000, max_good_loss: float = 0.002
 ) -> tuple[IsolationForest | None, float]:
     """Fit the forest and its threshold; ``stats`` has the key and a column ``stats``.
 
