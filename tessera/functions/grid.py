@@ -53,12 +53,19 @@ def tile_x(lon_e4: str = "lon_e4") -> Column:
     return F.expr(tile_x_sql(lon_e4))
 
 
-def checked_tile_y(lat_e4: str = "lat_e4") -> Column:
-    """Tile row, failing the query for a point north of the grid (row < 0)."""
+def tile_y(lat_e4: str = "lat_e4") -> Column:
+    return F.expr(tile_y_sql(lat_e4))
+
+
+def on_grid(lat_e4: str = "lat_e4") -> Column:
+    """True for every row, failing the query for a point north of the grid.
+
+    As a row filter the check runs whatever columns are read later.
+    """
     y = tile_y_sql(lat_e4)
     return F.expr(
         f"CASE WHEN {y} < 0 THEN CAST(raise_error(concat('point north of the tile grid: lat_e4 = ', "
-        f"CAST({lat_e4} AS STRING), ' gives tile row ', CAST({y} AS STRING))) AS INT) ELSE {y} END"
+        f"CAST({lat_e4} AS STRING), ' gives tile row ', CAST({y} AS STRING))) AS BOOLEAN) ELSE true END"
     )
 
 

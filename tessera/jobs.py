@@ -193,7 +193,8 @@ def compress_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pyramid tile with its 1-based position in (z, key-as-text) order."""
-    tiles = grid.with_tile_key(_pyramid(spark, tables_dir).select("z", "x", "y").distinct())
+    base = grid.assign_tiles(grid.snap_points(_points(spark, tables_dir).select("lat_e7", "lon_e7"))).select("x", "y")
+    tiles = grid.with_tile_key(grid.tiles_at_levels(base.distinct()).distinct())
     return with_position(order_tiles(tiles.select("z", "tile_key")))
 
 
@@ -267,8 +268,9 @@ def export_tile_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_tile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set pixels of every readable stored tile (the unreadable are reported aside)."""
-    pixels, _ = maintenance.decode_tile_store(_store(spark, tables_dir))
+    """Set pixels of every readable stored tile; the unreadable go to a table ``invalid-tiles-*`` in the checkpoint folder."""
+    pixels, invalid = maintenance.decode_tile_store(_store(spark, tables_dir))
+    invalid.write.parquet(scratch_path(spark, "invalid-tiles"))
     return pixels
 
 
@@ -354,9 +356,13 @@ def repair_tile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_pyramid_from_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the levels above stored level 3 from it alone, in a new store version."""
+    """Rebuild the levels above stored level 3 from it alone, in a new store version.
+
+    Stored tiles of level 3 that do not decode go to a table ``skipped-tiles-*`` in the checkpoint folder.
+    """
     path = scratch_path(spark, "tile-store-resume")
-    maintenance.resume_pyramid_from_level(_store(spark, tables_dir), RESUME_FROM_LEVEL, path)
+    _, skipped = maintenance.resume_pyramid_from_level(_store(spark, tables_dir), RESUME_FROM_LEVEL, path)
+    skipped.write.parquet(scratch_path(spark, "skipped-tiles"))
     digests = build.read_store_digests(spark, path)
     return digests.where(F.col("z") > RESUME_FROM_LEVEL)
 

@@ -31,7 +31,7 @@ def distinct_snapped(points: DataFrame) -> DataFrame:
 
 def assign_tiles(snapped: DataFrame) -> DataFrame:
     """Add the base tile ``x``, ``y``; a point north of the grid fails the query."""
-    return snapped.withColumns({"x": G.tile_x("lon_e4"), "y": G.checked_tile_y("lat_e4")})
+    return snapped.where(G.on_grid("lat_e4")).withColumns({"x": G.tile_x("lon_e4"), "y": G.tile_y("lat_e4")})
 
 
 def tile_offsets(snapped: DataFrame) -> DataFrame:
@@ -88,6 +88,17 @@ def at_levels(
     ).withColumnsRenamed({"x_z": "x", "y_z": "y", "px_z": "px", "py_z": "py"})
 
 
+def tiles_at_levels(base: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM) -> DataFrame:
+    """One row per base tile ``x, y`` and level ``z`` with the tile above it; other columns are kept.
+
+    The level-``z`` tile is ``(x >> z, y >> z)``, so no pixel is needed.
+    """
+    rest = [c for c in base.columns if c not in ("x", "y", "z")]
+    levels = base.withColumn("z", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+    up = lambda c: F.expr(f"shiftright({c}, z)").cast("int").alias(c)
+    return levels.select(*rest, "z", up("x"), up("y"))
+
+
 def with_tile_key(tiles: DataFrame) -> DataFrame:
     """Add ``tile_key = 'x-y-z'`` in unpadded decimal."""
     return tiles.withColumn("tile_key", G.tile_key())

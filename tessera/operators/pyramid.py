@@ -16,20 +16,33 @@ from tessera.functions import grid as G
 from tessera.operators.grid import at_levels, with_parent
 
 
+def _by_block(pixels: DataFrame, max_zoom: int, tile_size: int) -> DataFrame:
+    """Partition base pixels by ``block_x, block_y``, their pixel at ``max_zoom``.
+
+    Pixels of any level up to ``max_zoom`` lie within one block, and a block has at
+    most ``4 ** max_zoom`` base pixels.
+    """
+    block = lambda tile, pixel: F.expr(f"shiftright({G.global_sql(tile, pixel, tile_size)}, {max_zoom})")
+    placed = pixels.withColumns({"block_x": block("x", "px"), "block_y": block("y", "py")})
+    return placed.repartition("block_x", "block_y")
+
+
 def build_pyramid(
     base: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE
 ) -> DataFrame:
     """Distinct set pixels ``z, x, y, px, py`` of levels 0..max_zoom from distinct base pixels.
 
-    ``base`` must already be distinct, so level 0 passes through as it is and
-    only levels 1..max_zoom go through the second deduplication. Level 0 is
-    the largest level, so this keeps its rows out of that shuffle.
+    ``base`` must already be distinct, so level 0 passes through as it is. For
+    the other levels the base pixels are shuffled once, by the block that
+    becomes one pixel at ``max_zoom``; levels are expanded and deduplicated
+    inside each block.
     """
     pixels = base.select("x", "y", "px", "py")
     level0 = pixels.select(F.lit(0).alias("z"), "x", "y", "px", "py")
     if max_zoom < 1:
         return level0
-    upper = at_levels(pixels, max_zoom, tile_size, min_zoom=1).distinct()
+    upper = at_levels(_by_block(pixels, max_zoom, tile_size), max_zoom, tile_size, min_zoom=1).distinct()
+    upper = upper.select("z", "x", "y", "px", "py")
     return level0.unionByName(upper)
 
 
@@ -45,9 +58,9 @@ def density_pyramid(
     level0 = hits.select(F.lit(0).alias("z"), "x", "y", "px", "py", "n")
     if max_zoom < 1:
         return level0
-    upper = at_levels(hits, max_zoom, tile_size, min_zoom=1).groupBy("z", "x", "y", "px", "py").agg(
-        F.sum("n").cast("long").alias("n")
-    )
+    upper = at_levels(_by_block(hits, max_zoom, tile_size), max_zoom, tile_size, min_zoom=1)
+    upper = upper.groupBy("block_x", "block_y", "z", "x", "y", "px", "py").agg(F.sum("n").cast("long").alias("n"))
+    upper = upper.drop("block_x", "block_y")
     return level0.unionByName(upper)
 
 

@@ -31,7 +31,8 @@ from tessera.operators.grid import at_levels, base_pixels, with_tile_key
 from tessera.operators.pyramid import build_pyramid
 from tessera.operators.raster import rasterize
 from tessera.session import checkpoint_dir
-from tessera.sources.store import read_tile_store, write_tile_store
+from tessera.sources.points import read_point_text
+from tessera.sources.store import check_target, read_tile_store, write_tile_store
 
 
 def pyramid_pixels(
@@ -78,6 +79,7 @@ def publish_tiles(
     tiles: DataFrame, path: str, mode: str = "error", tile_size: int = G.DEFAULT_TILE_SIZE
 ) -> None:
     """Compress sparse tiles, stage them, then write them as a key-sorted store in one write."""
+    check_target(tiles.sparkSession, path, mode)
     write_tile_store(stage(encode_store(tiles, tile_size)), path, mode)
 
 
@@ -100,10 +102,11 @@ def build_base_tiles(
     points: DataFrame, path: str, tile_size: int = G.DEFAULT_TILE_SIZE, mode: str = "error"
 ) -> None:
     """Publish only level 0 as its own table, sorted by ``tile_key``."""
+    save_mode = check_target(points.sparkSession, path, mode)
     tiles = rasterize(base_pixels(points, tile_size), tile_size)
     staged = stage(encode_store(tiles, tile_size))
     ordered = staged.repartitionByRange("tile_key").sortWithinPartitions("tile_key")
-    ordered.write.mode("errorifexists" if mode == "error" else mode).parquet(path)
+    ordered.write.mode(save_mode).parquet(path)
 
 
 def store_digests(store: DataFrame, tile_size: int = G.DEFAULT_TILE_SIZE) -> DataFrame:
@@ -117,3 +120,11 @@ def read_store_digests(
     spark: SparkSession, path: str, tile_size: int = G.DEFAULT_TILE_SIZE
 ) -> DataFrame:
     return store_digests(read_tile_store(spark, path), tile_size).withColumn("z", F.col("z").cast("int"))
+
+
+def build_tile_store_from_text(
+    spark: SparkSession, folder: str, path: str,
+    tile_size: int = G.DEFAULT_TILE_SIZE, max_zoom: int = G.DEFAULT_MAX_ZOOM, mode: str = "error",
+) -> None:
+    """Strictly read a folder of ``lat,lon`` text files and store the pyramid of their points at ``path``."""
+    build_tile_store(read_point_text(spark, folder), path, tile_size, max_zoom, mode)

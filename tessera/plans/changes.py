@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import grid as G
-from tessera.operators.grid import at_levels, locate_pixels, snap_points, with_tile_key
+from tessera.operators.grid import assign_tiles, at_levels, locate_pixels, snap_points, tiles_at_levels, with_tile_key
 
 # Bit flags of the two periods in ``coverage_change``.
 IN_A = 1
@@ -87,13 +87,12 @@ def upload_tiles(
 ) -> DataFrame:
     """Distinct ``upload_id, uploaded_at, z, x, y``: the tiles of every level each known upload touches.
 
-    Points are placed at every level and reduced to distinct (upload, tile)
-    pairs in the scan stage, by partial aggregation, before the shuffle.
+    Points are reduced to distinct (upload, base tile) pairs before the levels
+    are added.
     Points of uploads missing from ``uploads`` are left out.
     """
-    located = locate_pixels(snap_points(points.select("upload_id", "lat_e7", "lon_e7")), tile_size)
-    levels = at_levels(located.select("upload_id", "x", "y", "px", "py"), max_zoom, tile_size)
-    touched = levels.select("upload_id", "z", "x", "y").distinct()
+    placed = assign_tiles(snap_points(points.select("upload_id", "lat_e7", "lon_e7")))
+    touched = tiles_at_levels(placed.select("upload_id", "x", "y").distinct(), max_zoom).distinct()
     return touched.join(uploads.select("upload_id", "uploaded_at"), "upload_id")
 
 

@@ -18,7 +18,7 @@ from tessera.functions import codec
 from tessera.functions import grid as G
 from tessera.operators.bounds import tile_bounds
 from tessera.operators.encoding import inspect_payloads
-from tessera.operators.grid import at_levels, locate_pixels, snap_points, with_tile_address, with_tile_key
+from tessera.operators.grid import assign_tiles, at_levels, snap_points, tiles_at_levels, with_tile_address, with_tile_key
 from tessera.operators.raster import rasterize, spread_tiles
 from tessera.plans.build import encode_store, pyramid_pixels, pyramid_pixels_in, pyramid_tiles, stage
 from tessera.sources.store import upsert_tiles, write_tile_store
@@ -177,9 +177,9 @@ def tiles_to_rebuild(
     """Every tile at every level touched by a recent point: distinct recent point ids and store presence."""
     fixes = recent_points(points.select("point_id", "upload_id", "lat_e7", "lon_e7"), uploads, cutoff)
     fixes = fixes.dropDuplicates(["point_id"])
-    located = locate_pixels(snap_points(fixes.select("point_id", "lat_e7", "lon_e7")), tile_size)
-    levels = at_levels(located.select("point_id", "x", "y", "px", "py"), max_zoom, tile_size)
-    touched = with_tile_key(levels.groupBy("z", "x", "y").agg(F.count(F.lit(1)).alias("n_points")))
+    placed = assign_tiles(snap_points(fixes.select("lat_e7", "lon_e7")))
+    base = placed.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n_points"))
+    touched = with_tile_key(tiles_at_levels(base, max_zoom).groupBy("z", "x", "y").agg(F.sum("n_points").alias("n_points")))
     stored = store.select("tile_key").distinct().withColumn("in_store", F.lit(True))
     return touched.join(stored, "tile_key", "left").select(
         "tile_key", "z", "x", "y", F.col("n_points").cast("long"),
@@ -300,7 +300,8 @@ def resume_pyramid_from_level(
     """Rebuild levels ``from_level + 1 .. max_zoom`` from stored level ``from_level`` alone.
 
     Writes a new store version to ``path``: levels ``0 .. from_level`` copied
-    unchanged, higher levels replaced. Returns ``(derived, skipped)``: the
+    unchanged, higher levels replaced. A derived tile equal to the stored one keeps
+    its write time, so running again on the result changes nothing. Returns ``(derived, skipped)``: the
     derived store rows and ``tile_key, reason`` of level rows that did not decode.
     """
     rows = store.select(*STORE_ROW)
@@ -310,8 +311,11 @@ def resume_pyramid_from_level(
     derived_px = at_levels(base, steps, tile_size, min_zoom=1).distinct().withColumn(
         "z", (F.col("z") + from_level).cast("int")
     )
-    derived = stage(encode_store(rasterize(derived_px, tile_size), tile_size)
-                    .withColumn("written_at", F.current_timestamp()))
+    same = rows.where(F.col("z") > from_level).select("tile_key", "payload", F.col("written_at").alias("before"))
+    derived = stage(
+        encode_store(rasterize(derived_px, tile_size), tile_size).join(same, ["tile_key", "payload"], "left")
+        .select(*STORE_ROW[:-1], F.coalesce("before", F.current_timestamp()).alias("written_at"))
+    )
     kept = rows.where(F.col("z") <= from_level)
     write_tile_store(kept.unionByName(derived), path, mode)
     skipped = level.where(F.col("status") != codec.VALID).select("tile_key", F.col("status").alias("reason"))

@@ -91,7 +91,7 @@ def hot_tiles_by_points(points: DataFrame, top: int = 20) -> DataFrame:
     """
     fixes = snap_points(points.select("point_id", "lat_e7", "lon_e7")).dropDuplicates(["point_id"])
     tiles = (
-        fixes.select("point_id", G.tile_x("lon_e4").alias("x"), G.checked_tile_y("lat_e4").alias("y"))
+        fixes.where(G.on_grid("lat_e4")).select("point_id", G.tile_x("lon_e4").alias("x"), G.tile_y("lat_e4").alias("y"))
         .groupBy("x", "y")
         .agg(F.count(F.lit(1)).alias("n_points"))
         .withColumn("tile_key", F.concat_ws("-", "x", "y", F.lit("0")))
@@ -111,7 +111,7 @@ def hot_tiles_by_points(points: DataFrame, top: int = 20) -> DataFrame:
 def upload_tile_footprint(points: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per upload id seen in the points: fixes, snapped points, base tiles and recording span."""
     rows = snap_points(points.select("point_id", "upload_id", "lat_e7", "lon_e7", "recorded_at"))
-    rows = rows.withColumns({"x": G.tile_x("lon_e4"), "y": G.checked_tile_y("lat_e4")})
+    rows = rows.where(G.on_grid("lat_e4")).withColumns({"x": G.tile_x("lon_e4"), "y": G.tile_y("lat_e4")})
     per_upload = rows.groupBy("upload_id").agg(
         F.countDistinct("point_id").alias("n_points"),
         F.countDistinct("lat_e4", "lon_e4").alias("n_snapped"),
@@ -213,7 +213,7 @@ def approx_distinct_points_per_tile(points: DataFrame, rsd: float = SKETCH_RSD)
     sketch per input partition.
     """
     rows = snap_points(points.select("lat_e7", "lon_e7"))
-    rows = rows.withColumns({"x": G.tile_x("lon_e4"), "y": G.checked_tile_y("lat_e4")})
+    rows = rows.where(G.on_grid("lat_e4")).withColumns({"x": G.tile_x("lon_e4"), "y": G.tile_y("lat_e4")})
     return rows.groupBy("x", "y").agg(
         F.approx_count_distinct(F.xxhash64("lat_e4", "lon_e4"), rsd).cast("double").alias("est_snapped")
     ).select(F.concat_ws("-", "x", "y", F.lit("0")).alias("tile_key"), "est_snapped")

@@ -7,7 +7,7 @@ quarantine with one reason per rejected line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import lines as L
@@ -63,20 +63,20 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 def read_points_strict(lines: DataFrame, check_grid: bool = False) -> DataFrame:
     """``line_id, lat_e7, lon_e7`` per line; the read fails naming a malformed line's ``line_id``.
 
-    The check runs inside the scan's projection, so a bad line stops the job
-    in its first stage, before anything downstream (such as a write) starts.
+    The check filters rows inside the scan stage, so a bad line stops the job
+    before anything downstream starts, whatever columns are read.
     """
     judged = judge_lines(lines, check_grid)
     failure = F.raise_error(
         F.concat(F.lit("malformed point line "), F.col("line_id").cast("string"),
                  F.lit(": "), F.col("reason"))
     )
-    checked = judged.select(
-        "line_id",
-        F.when(F.col("reason").isNotNull(), failure.cast("long")).otherwise(F.col("lat_e7")).alias("lat_e7"),
-        "lon_e7",
-    )
-    return checked
+    return judged.where(_sound(failure)).select("line_id", "lat_e7", "lon_e7")
+
+
+def _sound(failure: Column) -> Column:
+    """True for an accepted line; a rejected one raises ``failure``."""
+    return F.when(F.col("reason").isNotNull(), failure.cast("boolean")).otherwise(F.lit(True))
 
 
 def read_point_text(spark: SparkSession, path: str) -> DataFrame:
@@ -91,7 +91,4 @@ def read_point_text(spark: SparkSession, path: str) -> DataFrame:
         F.concat(F.lit("malformed point line in "), F.col("file"), F.lit(": '"),
                  F.substring("line", 1, 200), F.lit("' ("), F.col("reason"), F.lit(")"))
     )
-    return judged.select(
-        F.when(F.col("reason").isNotNull(), failure.cast("long")).otherwise(F.col("lat_e7")).alias("lat_e7"),
-        "lon_e7",
-    )
+    return judged.where(_sound(failure)).select("lat_e7", "lon_e7")

@@ -8,6 +8,7 @@ into the Parquet scan and skips row groups by their statistics.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +19,36 @@ STORE_COLUMNS = ["tile_key", "z", "x", "y", "payload"]
 _MODES = {"error": "errorifexists", "errorifexists": "errorifexists", "overwrite": "overwrite"}
 
 
+STORE_SCHEMA = "tile_key STRING, x INT, y INT, payload BINARY, written_at TIMESTAMP, z INT"
+
+
+def holds_no_rows(error: AnalysisException) -> bool:
+    """Whether a read failed because the folder exists but holds no data files."""
+    return error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+
+
 def read_tile_store(spark: SparkSession, path: str) -> DataFrame:
-    """A stored tile table: a single Parquet file or a folder written by ``write_tile_store``."""
-    return spark.read.option("basePath", path).parquet(path) if not path.endswith(".parquet") \
-        else spark.read.parquet(path)
+    """A stored tile table: a single Parquet file or a folder written by ``write_tile_store``.
+
+    A store built from no points has no files and reads as an empty table.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if holds_no_rows(error):
+            return spark.createDataFrame([], STORE_SCHEMA)
+        raise
+
+
+def check_target(spark: SparkSession, path: str, mode: str) -> str:
+    """Spark's name of a save mode; an unknown mode or a refused target fails before any work starts."""
+    if mode not in _MODES:
+        raise ValueError(f"save mode must be 'error' or 'overwrite', not {mode!r}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if _MODES[mode] == "errorifexists" and files.exists(target):
+        raise FileExistsError(f"{path} already exists; use mode 'overwrite' to replace it")
+    return _MODES[mode]
 
 
 def write_tile_store(store: DataFrame, path: str, mode: str = "error") -> None:
@@ -31,9 +58,7 @@ def write_tile_store(store: DataFrame, path: str, mode: str = "error") -> None:
     Rows are range-partitioned and sorted on ``(z, tile_key)``, so the writer
     needs no sort of its own and every file is in key order.
     """
-    if mode not in _MODES:
-        raise ValueError(f"save mode must be 'error' or 'overwrite', not {mode!r}")
-    sort_tiles(store).write.mode(_MODES[mode]).partitionBy("z").parquet(path)
+    sort_tiles(store).write.mode(check_target(store.sparkSession, path, mode)).partitionBy("z").parquet(path)
 
 
 def upsert_tiles(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans.lines import ACCEPTED, REJECTED
+from tessera.plans.lines import ACCEPTED, INGESTED_SCHEMA, REJECTED
 from tessera.sources.points import judge_lines
 
 
@@ -47,7 +47,7 @@ def stream_lines_ingest(
 
 def read_stream_outcome(spark: SparkSession, path: str, outcome: str = ACCEPTED) -> DataFrame:
     """Accepted points (``line_id, upload_id, lat_e7, lon_e7``) or quarantined lines."""
-    rows = spark.read.parquet(path).where(F.col("outcome") == outcome)
+    rows = spark.read.schema(INGESTED_SCHEMA).parquet(path).where(F.col("outcome") == outcome)
     if outcome == ACCEPTED:
         return rows.select("line_id", "upload_id", "lat_e7", "lon_e7")
     return rows.select("line_id", "upload_id", "line", "reason")

@@ -28,14 +28,16 @@ from tessera.operators.raster import rasterize, spread_tiles
 from tessera.operators.sort import sort_tiles
 from tessera.plans.build import pyramid_pixels, stage
 from tessera.plans.maintenance import decoded_store, valid_pixels
-from tessera.sources.store import write_tile_store
+from tessera.sources.store import STORE_SCHEMA, holds_no_rows, write_tile_store
 
 
 def _read_or_none(spark: SparkSession, path: str):
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND" or holds_no_rows(error):
+            return None
+        raise
 
 
 def current_store(
@@ -152,6 +154,8 @@ def store_history(spark: SparkSession, store_path: str) -> DataFrame:
 def store_digests(spark: SparkSession, store_path: str, tile_size: int = G.DEFAULT_TILE_SIZE) -> DataFrame:
     """``tile_key, z, x, y, n_pixels, raster_md5`` of the latest version of every tile."""
     latest = current_store(spark, store_path)
+    if latest is None:
+        latest = spark.createDataFrame([], STORE_SCHEMA)
     info = codec.payload_info(F.col("payload"), tile_size)
     return spread_tiles(latest).withColumn("_i", info).select(
         "tile_key", F.col("z").cast("int"), "x", "y", "_i.n_pixels", "_i.raster_md5"
