@@ -5,8 +5,8 @@ Plan of ``build_tile_store`` (four exchanges at any ``max_zoom``)::
     scan points (lat_e7, lon_e7 only)
       -> snap, tile, pixel (fails on a point north of the grid)
       -> distinct base pixels           [exchange 1, keyed per pixel]
-      -> explode levels 0..max_zoom     (closed form, no per-level loop)
-      -> distinct pyramid pixels        [exchange 2, keyed per pixel]
+      -> repartition by block           [exchange 2, a block is one pixel at max_zoom]
+      -> explode levels, distinct       (closed form, inside each block)
       -> collect idx per tile           [exchange 3, at most tile_size^2 per group]
       -> zlib per tile (Arrow UDF) -> checkpoint
       -> range sort on (z, tile_key)    [exchange 4, samples the checkpoint]

@@ -70,9 +70,9 @@ def test_store_build_reads_two_columns_and_dedupes_per_pixel(spark, sf001):
     final = _plan(tiles).split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
     keys = _exchange_keys(plan)
-    # Printed top-down: the tile grouping, then the level pixels, then the base pixels.
+    # Printed top-down: the tile grouping, then base pixels by block, then base pixels by pixel.
     assert keys[-1] == ["x", "y", "px", "py"] or set(keys[-1]) == {"z", "x", "y", "px", "py"}
-    assert set(keys[-2]) == {"z", "x", "y", "px", "py"}
+    assert set(keys[-2]) == {"block_x", "block_y"}
     assert set(keys[0]) == {"z", "x", "y"}
     assert "ArrowEvalPython" in plan
 
