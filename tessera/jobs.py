@@ -151,7 +151,8 @@ def rasterize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_by_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Child count and child pixel total of every level-1 tile."""
-    parents = pyramid.group_by_parent(_base_tiles(spark, tables_dir), with_pixels=False)
+    pixels = grid.base_pixels(_points(spark, tables_dir))
+    parents = pyramid.group_by_parent(pixels.groupBy("z", "x", "y").agg(F.count("*").alias("n_pixels")))
     return parents.select(
         "z", "x", "y",
         F.size("children").cast("long").alias("n_children"),

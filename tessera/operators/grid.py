@@ -99,6 +99,13 @@ def tiles_at_levels(base: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM) -> Data
     return levels.select(*rest, "z", up("x"), up("y"))
 
 
+def base_tiles_under(tiles: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM) -> DataFrame:
+    """Distinct base tiles ``x, y`` that the tiles ``z, x, y`` cover; levels beyond ``max_zoom`` are left out."""
+    span = lambda c: F.explode(F.expr(f"sequence(shiftleft(bigint({c}), z), shiftleft(bigint({c}) + 1, z) - 1)")).alias(c)
+    known = tiles.where(F.col("z").between(0, max_zoom))
+    return known.select("z", "y", span("x")).select("x", span("y")).distinct()
+
+
 def with_tile_key(tiles: DataFrame) -> DataFrame:
     """Add ``tile_key = 'x-y-z'`` in unpadded decimal."""
     return tiles.withColumn("tile_key", G.tile_key())

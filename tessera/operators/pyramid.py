@@ -64,8 +64,8 @@ def density_pyramid(
     return level0.unionByName(upper)
 
 
-def pyramid_step(pixels: DataFrame, tile_size: int = G.DEFAULT_TILE_SIZE) -> DataFrame:
-    """One level up: the 2 x 2 OR of distinct level-z pixels, as distinct level z+1 pixels."""
+def parent_pixels(pixels: DataFrame, tile_size: int = G.DEFAULT_TILE_SIZE) -> DataFrame:
+    """The level z+1 pixel above each level-z pixel; up to four pixels share one."""
     g = pixels.select(
         "z",
         F.shiftright(F.expr(G.global_sql("x", "px", tile_size)), 1).alias("gx"),
@@ -77,18 +77,21 @@ def pyramid_step(pixels: DataFrame, tile_size: int = G.DEFAULT_TILE_SIZE) -> Dat
         F.expr(f"gy div {tile_size}").cast("int").alias("y"),
         (F.col("gx") % tile_size).cast("int").alias("px"),
         (F.col("gy") % tile_size).cast("int").alias("py"),
-    ).distinct()
+    )
+
+
+def pyramid_step(pixels: DataFrame, tile_size: int = G.DEFAULT_TILE_SIZE) -> DataFrame:
+    """One level up: the 2 x 2 OR of distinct level-z pixels, as distinct level z+1 pixels."""
+    return parent_pixels(pixels, tile_size).distinct()
 
 
-def group_by_parent(tiles: DataFrame, with_pixels: bool = True) -> DataFrame:
+def group_by_parent(tiles: DataFrame) -> DataFrame:
     """Gather the one to four child tiles of each parent: ``z, x, y, children``.
 
-    ``children`` is sorted by quadrant and holds ``qy, qx, n_pixels`` and, when
-    ``with_pixels``, the child's ``idx``. A missing child is simply absent.
+    ``children`` is sorted by quadrant and holds ``qy, qx`` and the other columns
+    of the child tile. A missing child is simply absent.
     """
-    fields = [F.col("qy"), F.col("qx"), F.size("idx").cast("long").alias("n_pixels")]
-    if with_pixels:
-        fields.append(F.col("idx"))
+    fields = ["qy", "qx", *[c for c in tiles.columns if c not in ("z", "x", "y")]]
     return (
         with_parent(tiles)
         .groupBy(F.col("parent_z").alias("z"), F.col("parent_x").alias("x"), F.col("parent_y").alias("y"))

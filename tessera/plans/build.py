@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import grid as G
 from tessera.operators.encoding import compress_tiles, inspect_payloads
-from tessera.operators.grid import at_levels, base_pixels, with_tile_key
+from tessera.operators.grid import at_levels, base_pixels, base_tiles_under, locate_pixels, snap_points, with_tile_key
 from tessera.operators.pyramid import build_pyramid
 from tessera.operators.raster import rasterize
 from tessera.session import checkpoint_dir
@@ -35,6 +35,10 @@ from tessera.sources.points import read_point_text
 from tessera.sources.store import check_target, read_tile_store, write_tile_store
 
 
+#: Base tiles that are broadcast at most; the whole in-range grid has about 67,000.
+MAX_BROADCAST_TILES = 500_000
+
+
 def pyramid_pixels(
     points: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE
 ) -> DataFrame:
@@ -48,11 +52,16 @@ def pyramid_pixels_in(
 ) -> DataFrame:
     """Distinct set pixels of the pyramid, only in the tiles ``z, x, y`` of ``tiles``.
 
-    The tiles are matched right after the levels are expanded, before the
-    second deduplication, so only pixels of the wanted tiles are shuffled.
+    Points outside the base tiles below the wanted ones are left out before
+    anything is shuffled.
     """
-    levels = at_levels(base_pixels(points, tile_size).select("x", "y", "px", "py"), max_zoom, tile_size)
     wanted = tiles.select("z", "x", "y").distinct()
+    below = stage(base_tiles_under(wanted, max_zoom))
+    if below.count() <= MAX_BROADCAST_TILES:
+        below = F.broadcast(below)
+    placed = locate_pixels(snap_points(points.select("lat_e7", "lon_e7")), tile_size)
+    base = placed.select("x", "y", "px", "py").join(below, ["x", "y"], "left_semi").distinct()
+    levels = at_levels(base, max_zoom, tile_size)
     return levels.join(wanted, ["z", "x", "y"], "left_semi").distinct()
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions import codec
 from tessera.functions import grid as G
-from tessera.operators.bounds import tile_bounds
+from tessera.operators.bounds import tiles_meet_box
 from tessera.operators.encoding import inspect_payloads
 from tessera.operators.grid import assign_tiles, at_levels, snap_points, tiles_at_levels, with_tile_address, with_tile_key
+from tessera.operators.pyramid import parent_pixels
 from tessera.operators.raster import rasterize, spread_tiles
 from tessera.plans.build import encode_store, pyramid_pixels, pyramid_pixels_in, pyramid_tiles, stage
 from tessera.sources.store import upsert_tiles, write_tile_store
@@ -27,11 +28,11 @@ STORE_ROW = ["tile_key", "z", "x", "y", "payload", "written_at"]
 
 
 def decoded_store(store: DataFrame, tile_size: int = G.DEFAULT_TILE_SIZE) -> DataFrame:
-    """Store rows with ``status``, ``n_pixels``, ``raster_md5`` and ``idx`` (null unless valid)."""
+    """Store rows with ``status``, ``n_pixels`` and ``idx`` (null unless valid) instead of their payload."""
     info = codec.payload_info_udf(tile_size, with_idx=True)(F.col("payload"))
     cols = [c for c in store.columns if c != "payload"]
     return spread_tiles(store).withColumn("_info", info).select(
-        *cols, "payload", "_info.status", "_info.n_pixels", "_info.raster_md5", "_info.idx"
+        *cols, "_info.status", "_info.n_pixels", "_info.idx"
     )
 
 
@@ -100,27 +101,13 @@ def check_pyramid_consistency(store: DataFrame, tile_size: int = G.DEFAULT_TILE_
         F.shiftright("y", 1).cast("int").alias("y"),
     ).groupBy("z", "x", "y").agg(F.count(F.lit(1)).alias("n_children"))
 
-    step = pixels.select(
-        (F.col("z") + 1).cast("int").alias("z"),
-        F.shiftright(F.expr(G.global_sql("x", "px", tile_size)), 1).alias("gx"),
-        F.shiftright(F.expr(G.global_sql("y", "py", tile_size)), 1).alias("gy"),
-    )
-    expected = step.select(
-        "z",
-        F.expr(f"gx div {tile_size}").cast("int").alias("x"),
-        F.expr(f"gy div {tile_size}").cast("int").alias("y"),
-        (F.col("gx") % tile_size).cast("int").alias("px"),
-        (F.col("gy") % tile_size).cast("int").alias("py"),
-    ).distinct().withColumn("expected", F.lit(True))
-    stored = pixels.where(F.col("z") >= 1).select(
-        "z", "x", "y", "px", "py", F.lit(True).alias("stored")
-    ).distinct()
-
-    compared = stored.join(expected, ["z", "x", "y", "px", "py"], "full_outer").groupBy("z", "x", "y").agg(
-        F.count(F.col("stored")).alias("n_pixels"),
-        F.count(F.col("expected")).alias("n_expected"),
-        F.count(F.when(F.col("stored").isNull(), F.lit(1))).alias("n_missing"),
-        F.count(F.when(F.col("expected").isNull(), F.lit(1))).alias("n_extra"),
+    # Bit 1: the tile holds the pixel; bit 2: its children imply it.
+    stored = pixels.where(F.col("z") >= 1).select("z", "x", "y", "px", "py", F.lit(1).alias("side"))
+    expected = parent_pixels(pixels, tile_size).withColumn("side", F.lit(2))
+    sides = stored.unionByName(expected).groupBy("z", "x", "y", "px", "py").agg(F.bit_or("side").alias("sides"))
+    compared = sides.groupBy("z", "x", "y").agg(
+        F.count_if(F.col("sides") != 2).alias("n_pixels"), F.count_if(F.col("sides") != 1).alias("n_expected"),
+        F.count_if(F.col("sides") == 2).alias("n_missing"), F.count_if(F.col("sides") == 1).alias("n_extra"),
     )
     out = parents.join(compared, ["z", "x", "y"], "left").join(children, ["z", "x", "y"], "left")
     counts = ["n_children", "n_pixels", "n_expected", "n_missing", "n_extra"]
@@ -134,17 +121,22 @@ def diff_tile_stores(
 ) -> DataFrame:
     """Per tile key in the store or a fresh build: added, removed, changed, same or unreadable."""
     decoded = stage(decoded_store(store.select("tile_key", "z", "x", "y", "payload"), tile_size))
-    stored_px = valid_pixels(decoded, tile_size).select("tile_key", "px", "py", F.lit(True).alias("s"))
+    # Bit 1: the store holds the pixel; bit 2: the fresh build does.
+    stored_px = valid_pixels(decoded, tile_size).select(
+        "tile_key", "px", "py", F.lit(1).alias("side"), F.lit(None).cast("int").alias("fz")
+    )
     fresh_px = with_tile_key(pyramid_pixels(points, max_zoom, tile_size)).select(
-        "tile_key", "z", "px", "py", F.lit(True).alias("f")
+        "tile_key", "px", "py", F.lit(2).alias("side"), F.col("z").alias("fz")
     )
-    per_tile = stored_px.join(fresh_px.drop("z"), ["tile_key", "px", "py"], "full_outer").groupBy("tile_key").agg(
-        F.count(F.when(F.col("s").isNull(), F.lit(1))).alias("pixels_added"),
-        F.count(F.when(F.col("f").isNull(), F.lit(1))).alias("pixels_removed"),
+    sides = stored_px.unionByName(fresh_px).groupBy("tile_key", "px", "py").agg(
+        F.bit_or("side").alias("sides"), F.max("fz").alias("fz")
+    )
+    per_tile = sides.groupBy("tile_key").agg(
+        F.count_if(F.col("sides") == 2).alias("pixels_added"), F.count_if(F.col("sides") == 1).alias("pixels_removed"),
+        F.max("fz").alias("fz"),
     )
-    fresh_tiles = fresh_px.select("tile_key", F.col("z").alias("fz")).distinct()
     stored_tiles = decoded.select("tile_key", F.col("z").alias("sz"), "status")
-    tiles = stored_tiles.join(fresh_tiles, "tile_key", "full_outer").join(per_tile, "tile_key", "left")
+    tiles = stored_tiles.join(per_tile, "tile_key", "full_outer")
     unreadable = F.col("status").isNotNull() & (F.col("status") != codec.VALID)
     status = (
         F.when(unreadable, F.lit("unreadable"))
@@ -327,11 +319,7 @@ def store_tiles_in_bbox(
     max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
 ) -> DataFrame:
     """Stored tiles of every level whose coordinate ranges meet the box, with payload validity."""
-    bounded = tile_bounds(store.select("tile_key", "z", "x", "y", "payload"), max_zoom, tile_size)
-    meets = (
-        (F.col("lat_min_e4") <= lat_max_e4) & (F.col("lat_max_e4") >= lat_min_e4)
-        & (F.col("lon_min_e4") <= lon_max_e4) & (F.col("lon_max_e4") >= lon_min_e4)
-    )
-    inside = bounded.where(meets)
+    meets = tiles_meet_box(store.sparkSession, lat_min_e4, lat_max_e4, lon_min_e4, lon_max_e4, max_zoom, tile_size)
+    inside = store.where(meets)
     checked = inspect_payloads(inside.select("tile_key", "z", "x", "y", "payload"), tile_size)
     return checked.select("tile_key", "z", "x", "y", (F.col("status") == codec.VALID).alias("valid"))

@@ -95,3 +95,15 @@ def test_drill_down_and_coverage_change_push_their_ranges(spark, sf001):
     assert "GreaterThanOrEqual(lat_e7" in re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
     plan = _plan(jobs.coverage_change_between_periods(spark, sf001))
     assert "GreaterThanOrEqual(recorded_at" in re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
+
+
+def test_viewer_box_reaches_the_store_scan(spark, sf001):
+    plan = _plan(jobs.store_tiles_in_bbox(spark, sf001))
+    pushed = re.search(r"PushedFilters: \[(.*)\]", plan).group(1)
+    assert re.search(r"(In|EqualTo)\(x,", pushed) and re.search(r"(In|EqualTo)\(y,", pushed)
+
+
+def test_comparing_stores_joins_no_pixels(spark, sf001):
+    for name in ("diff_tile_stores", "check_pyramid_consistency"):
+        joins = re.findall(r"Join.*", _plan(getattr(jobs, name)(spark, sf001)))
+        assert not [j for j in joins if "px" in j]
