@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import WORD, small_side, stage
 
-#: Ordered bins of keys in each source.
-KEY_BINS = 4096
+#: Ordered bins per factor e of the keys. On this scale none holds over 1 in 2,700 documents of equal quality.
+KEY_BINS = 1000
 #: Quality below which a document's chance falls no further.
 LEAST_QUALITY = 1e-3
 
@@ -79,7 +79,7 @@ def _draw(size: Column, quality: Column, key: str, source: str, seed: int) -> Co
         F.col(source).alias("source"),
         F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
         draw.alias("key"),
-        F.floor((1 - F.exp(-draw)) * KEY_BINS).cast("int").alias("bin"),
+        F.floor(F.log(F.greatest(draw, F.lit(1e-300))) * KEY_BINS).cast("int").alias("bin"),
     )
 
 

@@ -165,8 +165,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep the document with the smallest key of each group of near duplicates, with all its columns.
 
-    A key on several rows keeps one of them.
+    A document without a key stays only if no other of its group has one. A key
+    may stand on documents of several groups; each group keeps its own. Of
+    rows that repeat key and text one stays.
     """
-    groups = near_duplicates(docs, key, text, shingle_words, max_bits)
-    first = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(key)
-    return docs.join(first, key, "left_semi").dropDuplicates([key])
+    row = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("row")
+    groups = near_duplicates(docs.select(row, F.col(text).alias("text")), "row", "text", shingle_words, max_bits)
+    first = groups.where(F.col("row") == F.col("component_id")).select("row")
+    return docs.select(F.struct("*").alias("doc"), row).join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
