@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bytes_of, stage
+from tessera.llm.common import bytes_of, first_by_hash, stage
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -183,7 +183,7 @@ def fit_rules(
     labelled = stage(
         stats.join(labels.select(F.col(key), F.col("quality")).where("quality is not null"), key).where(~fails_limits(F.col("stats")))
     )
-    sample = labelled.orderBy(F.xxhash64(key), key).limit(max_fit_rows).select("quality", "stats.*").toPandas()
+    sample = first_by_hash(labelled, key, max_fit_rows).select("quality", "stats.*").toPandas()
     rows, good = features(sample[list(COUNTS)].to_numpy()), (sample["quality"] == 1).to_numpy()
     if not good.any():
         return None, 1.0

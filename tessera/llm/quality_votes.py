@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bytes_of
+from tessera.llm.common import bytes_of, first_by_hash, stage
 
 #: Hashed terms; the last one counts words that repeat the word before.
 TERMS = 2048
@@ -100,8 +100,8 @@ def fit_voters(
     def counted(texts: pa.Array) -> pa.Array:
         return pa.array([term_counts(t).astype(np.uint32).tobytes() for t in bytes_of(texts)], pa.binary())
 
-    chosen = labels.where("quality in (0, 1)").select(key, "quality").join(docs.select(key), key, "left_semi").orderBy(
-        F.xxhash64(key), key).limit(max_fit_rows)
+    labelled = stage(labels.where("quality in (0, 1)").select(key, "quality").join(docs.select(key), key, "left_semi"))
+    chosen = first_by_hash(labelled, key, max_fit_rows)
     rows = docs.select(key, text).join(F.broadcast(chosen), key).select(key, "quality", counted(F.col(text)).alias("counts"))
     table = rows.toArrow().sort_by([(key, "ascending"), ("quality", "ascending")])
     if not table.num_rows:
