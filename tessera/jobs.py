@@ -16,8 +16,9 @@ from tessera.functions import grid as G
 from tessera.operators import bounds, encoding, grid, pyramid, raster
 from tessera.operators.sort import sort_tiles as order_tiles
 from tessera.operators.sort import with_position
-from tessera.plans import build, changes, lines, maintenance, reports
+from tessera.plans import build, changes, lines, maintenance, reports, web_map, withdraw
 from tessera.session import scratch_path
+from tessera.sources import archive
 from tessera.sources import points as P
 from tessera.sources import store as S
 from tessera.streaming import lines as stream_lines
@@ -45,6 +46,8 @@ CUSTOM_MAX_ZOOM = 4
 RESUME_FROM_LEVEL = 3
 # Tile drilled into by points_in_tile.
 DRILL_TILE_KEY = "188-43-0"
+# Upload taken out by withdraw_upload: the large historic import.
+WITHDRAWN_UPLOAD = 1
 
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +254,20 @@ def build_tile_store_from_lines(spark: SparkSession, tables_dir: str) -> DataFra
     return build.read_store_digests(spark, path)
 
 
+def build_web_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grey-shade PNG tiles of all points for web map viewers, zoom 0 to 10; rows without their images."""
+    path = scratch_path(spark, "web-map")
+    web_map.build_web_map_tiles(_points(spark, tables_dir), path)
+    return spark.read.parquet(path).drop("png")
+
+
+def archive_points_by_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fix once, stored in the order of its base tile."""
+    path = scratch_path(spark, "point-archive")
+    archive.archive_points(_points(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
 def write_tile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the stored tiles as they are; rows read back from the written folders."""
     path = scratch_path(spark, "tile-store-copy")
@@ -356,6 +373,16 @@ def repair_tile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return actions.join(digests, "tile_key", "left").select("tile_key", "z", "action", "raster_md5")
 
 
+def withdraw_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the historic import out of the store of all points, keeping pixels that other uploads also set."""
+    points = _points(spark, tables_dir)
+    full, path = scratch_path(spark, "tile-store"), scratch_path(spark, "tile-store-withdrawn")
+    build.build_tile_store(points, full)
+    actions = withdraw.withdraw_upload(S.read_tile_store(spark, full), points, WITHDRAWN_UPLOAD, path)
+    digests = build.read_store_digests(spark, path).select("tile_key", "raster_md5")
+    return actions.join(digests, "tile_key", "left").select("tile_key", "z", "action", "n_removed", "raster_md5")
+
+
 def resume_pyramid_from_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the levels above stored level 3 from it alone, in a new store version.
 

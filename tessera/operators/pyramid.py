@@ -16,7 +16,7 @@ from tessera.functions import grid as G
 from tessera.operators.grid import at_levels, with_parent
 
 
-def _by_block(pixels: DataFrame, max_zoom: int, tile_size: int) -> DataFrame:
+def by_block(pixels: DataFrame, max_zoom: int, tile_size: int) -> DataFrame:
     """Partition base pixels by ``block_x, block_y``, their pixel at ``max_zoom``.
 
     Pixels of any level up to ``max_zoom`` lie within one block, and a block has at
@@ -41,7 +41,7 @@ def build_pyramid(
     level0 = pixels.select(F.lit(0).alias("z"), "x", "y", "px", "py")
     if max_zoom < 1:
         return level0
-    upper = at_levels(_by_block(pixels, max_zoom, tile_size), max_zoom, tile_size, min_zoom=1).distinct()
+    upper = at_levels(by_block(pixels, max_zoom, tile_size), max_zoom, tile_size, min_zoom=1).distinct()
     upper = upper.select("z", "x", "y", "px", "py")
     return level0.unionByName(upper)
 
@@ -58,7 +58,7 @@ def density_pyramid(
     level0 = hits.select(F.lit(0).alias("z"), "x", "y", "px", "py", "n")
     if max_zoom < 1:
         return level0
-    upper = at_levels(_by_block(hits, max_zoom, tile_size), max_zoom, tile_size, min_zoom=1)
+    upper = at_levels(by_block(hits, max_zoom, tile_size), max_zoom, tile_size, min_zoom=1)
     upper = upper.groupBy("block_x", "block_y", "z", "x", "y", "px", "py").agg(F.sum("n").cast("long").alias("n"))
     upper = upper.drop("block_x", "block_y")
     return level0.unionByName(upper)
