@@ -20,6 +20,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ from pyspark.sql import functions as F
 from tessera.session import scratch_path
 
 #: Words kept in a worker's memory before it starts afresh.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 500_000
+#: Characters of texts whose new words are looked up together.
+BLOCK_CHARS = 500_000
 
 
 def default_tokenizer() -> str:
@@ -142,46 +145,64 @@ class WordBpe:
         # Byte-level BPE writes each byte as a visible character: itself if printable, else one from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in set(shown)]
-        self.letters = {**{b: chr(b) for b in shown}, **{b: chr(256 + i) for i, b in enumerate(hidden)}}
-        self.memory: dict[str, bytes] = {}
-
-    def pieces(self, text: str) -> Iterator[str]:
-        """Words of a text in order; special tokens come as they are."""
-        if self.cut is None:
-            yield from self.words(self.normal(text))
-            return
-        for i, part in enumerate(self.cut(text)):
-            if i % 2:
-                yield part
-            else:
-                yield from self.words(self.normal(part))
+        self.letters = {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.memory: dict[str, bytes] = {}  # token ids of words
+
+    @staticmethod
+    def parts(text: str) -> list[str]:
+        """A text cut at blanks and line feeds.
+
+        No word and no special token spans these characters, and they affect no
+        neighbour's normal form, so each part has its words whatever surrounds it.
+        """
+        return text.replace("\n", " ").split(" ")
+
+    def pieces(self, part: str) -> list[str]:
+        """Words of a text or a part of it, in order; special tokens come as they are."""
+        if not any(name in part for name in self.special):
+            return self.words(self.normal(part))
+        found = []
+        for i, plain in enumerate(self.cut(part)):
+            found += [plain] if i % 2 else self.words(self.normal(plain))
+        return found
 
     @staticmethod
     def normal(text: str) -> str:
         """NFC and lower case, letter by letter: a capital sigma never becomes a final one."""
+        if text.isascii():
+            return text.lower()
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def merge(self, word: str) -> list[int]:
         """Token ids of one word by the merges."""
         if word in self.special:
             return [self.special[word]]
-        return [t.id for t in self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))]
+        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
 
     def learn(self, words: Iterable[str]) -> None:
-        """Put the ids of words not in memory there, from the lexicon or else by merging."""
-        new = list({w for w in words if w not in self.memory})
-        places = self.lexicon.find([w.encode() for w in new]) if self.lexicon and new else [-1] * len(new)
+        """Put the ids of new words in memory, from the lexicon or else by merging."""
+        new = list(words)
+        places = self.lexicon.find([w.encode() for w in new]).tolist() if self.lexicon and new else [-1] * len(new)
         for word, place in zip(new, places):
             ids = self.merge(word) if place < 0 else self.lexicon.tokens(place)
-            self.memory[word] = np.asarray(ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian unsigned 32-bit integers."""
+            self.memory[word] = pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers."""
+        block, size = [], 0
+        for text in texts:
+            block.append(self.pieces(text))
+            size += len(text)
+            if size >= BLOCK_CHARS:
+                yield from self._encode_block(block)
+                block, size = [], 0
+        yield from self._encode_block(block)
+
+    def _encode_block(self, block: list[list[str]]) -> list[bytes]:
         if len(self.memory) > MEMORY_WORDS:
             self.memory.clear()
-        words = list(self.pieces(text))
-        self.learn(words)
-        return b"".join(map(self.memory.__getitem__, words))
+        self.learn(set().union(*block).difference(self.memory))
+        return [b"".join(map(self.memory.__getitem__, words)) for words in block]
 
     def decode(self, ids: bytes) -> str:
         """Names of the tokens, joined by spaces: the tokenizer defines no other decoder."""
@@ -211,17 +232,20 @@ def count_words(texts: DataFrame, definition: str) -> DataFrame:
     """``word, n`` over a one-column table of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, counts = _load(definition, None), Counter()
+        coder, parts = _load(definition, None), Counter()
 
         def flush() -> pa.RecordBatch:
-            out = pa.record_batch([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-            counts.clear()
-            return out
+            counts = Counter()
+            for part, n in parts.items():
+                for word in coder.pieces(part):
+                    counts[word] += n
+            parts.clear()
+            return pa.record_batch([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text in batch.column(0):
-                counts.update(coder.pieces(text.as_py() or ""))
-                if len(counts) > MEMORY_WORDS:
+                parts.update(coder.parts(text.as_py() or ""))
+                if len(parts) > MEMORY_WORDS:
                     yield flush()
         yield flush()
 
@@ -254,7 +278,7 @@ class Codec:
         @F.arrow_udf("binary")
         def of_batch(texts: pa.Array) -> pa.Array:
             coder = _load(definition, lexicon)
-            return pa.array([coder.encode(t.as_py() or "") for t in texts], pa.binary())
+            return pa.array(coder.encode(t.as_py() or "" for t in texts), pa.binary())
 
         return of_batch(text)
 
