@@ -85,23 +85,25 @@ def _words_beside(text: Column, span: Column) -> Column:
 
 def disclosing_terms(
     docs: DataFrame, key: str = "doc_id", text: str = "text",
-    remove_from: float = 0.9, generalise_from: float = 0.7, min_contexts: int = 5,
+    remove_from: float = 0.9, generalise_from: float = 0.7,
 ) -> DataFrame:
     """``key, terms, hints``: for each document, its words that are to be removed and to be generalised.
 
-    A word must stand beside the item in ``min_contexts`` surroundings that
-    differ. Surroundings count once per MinHash, so copies of one text are one.
-    Counts are over all documents; documents without such words are left out.
+    The measure decides, however rare the item, once a word stands beside it in
+    two surroundings that differ: within a single one, every word found nowhere
+    else would measure 1. Surroundings differ if their sets of words do, so only
+    copies are one. Counts are over all documents; documents without such words
+    are left out.
     """
     item = F.explode(base_spans(F.col(text))).alias("s")
     found = stage(
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"), item)
         .select("key", F.lower("s.value").alias("item"), _words_beside(F.col("text"), F.col("s")).alias("words"))
-        .withColumn("context", F.array_min(F.transform("words", lambda w: F.xxhash64(w))))
+        .withColumn("context", F.xxhash64(F.array_sort("words")))
     )
     beside = found.withColumn("word", F.explode("words"))
-    often = beside.select("item", "word", "context").distinct().groupBy("item", "word").count().where(F.col("count") >= min_contexts)
-    often = stage(often.select("item", "word"))
+    often = beside.groupBy("item", "word").agg(F.min("context").alias("one"), F.max("context").alias("other"))
+    often = stage(often.where("one < other").select("item", "word"))
     words = small_side(stage(often.select("word").distinct()))
     if words.isEmpty():
         return found.select("key", F.col("words").alias("terms"), F.col("words").alias("hints")).limit(0)
