@@ -3,10 +3,11 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern and checksum. Masking them is not enough if a word, such as a name,
 appears only beside one of them: whoever sees the word can tell who was masked.
-So the corpus is asked how much each nearby word says about an item. The measure
-is their pointwise mutual information over documents, as a share of the item's
-own information content: 1 means that the word occurs only with the item. Words
-above the upper threshold are removed, those above the lower one generalised.
+So the corpus is asked how much each word of an item's documents says about it.
+The measure is their pointwise mutual information over documents, as a share of
+the item's own information content: 1 means that the word occurs only with the
+item. Words above the upper threshold are removed, those above the lower one
+generalised.
 
 Everything here is built from Spark SQL functions.
 """
@@ -28,8 +29,6 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone", "term", "hint")
 #: What stands for a span of each kind in a cleaned text.
 MASKS = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "", "[WORD]")
-#: Characters on either side of an item in which words count as beside it.
-REACH = 60
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -75,12 +74,13 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(email, numbers))
 
 
-def _words_beside(text: Column, span: Column) -> Column:
-    """Lower-case words of three letters or more that stand whole within ``REACH`` of a span."""
-    before = F.substring(text, F.greatest(span["start"] - REACH, F.lit(0)) + 1, F.least(span["start"], F.lit(REACH)))
-    after = F.substring(text, span["end"] + 1, F.lit(REACH))
-    words = lambda side: F.regexp_extract_all(F.lower(side), F.lit(r"(?<=\s)\p{L}{3,}+(?=[.,;:!?]*\s)"), F.lit(0))
-    return F.array_distinct(F.concat(words(before), words(after)))
+def _standing_words(text: Column) -> Column:
+    """Distinct lower-case words of three letters or more that stand whole in a text, not inside an address."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\S)\p{L}{3,}+(?=[.,;:!?]*+(?!\S))"), F.lit(0)))
+
+
+def _all_words(text: Column) -> Column:
+    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word")
 
 
 def disclosing_terms(
@@ -89,36 +89,32 @@ def disclosing_terms(
 ) -> DataFrame:
     """``key, terms, hints``: for each document, its words that are to be removed and to be generalised.
 
-    The measure decides, however rare the item, once a word stands beside it in
-    two surroundings that differ: within a single one, every word found nowhere
-    else would measure 1. Surroundings differ if their sets of words do, so only
-    copies are one. Counts are over all documents; documents without such words
-    are left out.
+    The measure decides, however rare the item and wherever in its documents the
+    word stands, once both are in two documents that differ: within a single one,
+    every word found nowhere else would measure 1. Documents differ if their sets
+    of words do, so only copies are one. Counts are over all documents; documents
+    without such words are left out.
     """
-    item = F.explode(base_spans(F.col(text))).alias("s")
-    found = stage(
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text"), item)
-        .select("key", F.lower("s.value").alias("item"), _words_beside(F.col("text"), F.col("s")).alias("words"))
-        .withColumn("context", F.xxhash64(F.array_sort("words")))
-    )
-    beside = found.withColumn("word", F.explode("words"))
-    often = beside.groupBy("item", "word").agg(F.min("context").alias("one"), F.max("context").alias("other"))
-    often = stage(often.where("one < other").select("item", "word"))
-    words = small_side(stage(often.select("word").distinct()))
-    if words.isEmpty():
-        return found.select("key", F.col("words").alias("terms"), F.col("words").alias("hints")).limit(0)
-    together = beside.join(often, ["item", "word"]).select("item", "word", "key").distinct().groupBy("item", "word").agg(F.count("*").alias("both"))
-    items = found.select("item", "key").distinct().groupBy("item").agg(F.count("*").alias("with_item"))
-    every = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word")
-    holders = stage(docs.select(F.col(key).alias("key"), every).join(words, "word").distinct())
-    counts = holders.groupBy("word").agg(F.count("*").alias("with_word"))
+    values = F.array_distinct(F.transform(base_spans(F.col(text)), lambda s: F.lower(s["value"])))
+    holding = stage(
+        docs.select(values.alias("items"), F.col(text).alias("text")).where(F.size("items") > 0)
+        .select("items", _standing_words(F.col("text")).alias("words"))
+    ).withColumn("context", F.xxhash64(F.array_sort("words")))
+    each = holding.select(F.explode("items").alias("item"), "context", "words")
+    differ = [F.min("context").alias("one"), F.max("context").alias("other")]
+    items = small_side(stage(each.groupBy("item").agg(F.count("*").alias("with_item"), *differ).where("one < other").select("item", "with_item")))
+    beside = each.join(items, "item").select("item", "with_item", "context", F.explode("words").alias("word"))
+    together = stage(beside.groupBy("item", "with_item", "word").agg(F.count("*").alias("both"), *differ).where("one < other").drop("one", "other"))
+    words = small_side(stage(together.select("word").distinct()))
+    every = docs.select(F.col(key).alias("key"), _all_words(F.col(text)))
+    counts = every.join(words, "word").groupBy("word").agg(F.count("*").alias("with_word"))
     total = F.lit(float(docs.count()))
     content = F.log(total / F.col("with_item"))
     shared = F.log(F.col("both") * total / (F.col("with_word") * F.col("with_item")))
-    levels = together.join(items, "item").join(counts, "word").groupBy("word").agg(F.max(F.try_divide(shared, content)).alias("level"))
+    levels = together.join(counts, "word").groupBy("word").agg(F.max(F.try_divide(shared, content)).alias("level"))
     telling = small_side(stage(levels.where(F.col("level") >= generalise_from)))
     strong = F.col("level") >= remove_from
-    return holders.join(telling, "word").groupBy("key").agg(
+    return every.join(telling, "word").groupBy("key").agg(
         F.array_sort(F.collect_set(F.when(strong, F.col("word")))).alias("terms"),
         F.array_sort(F.collect_set(F.when(~strong, F.col("word")))).alias("hints"),
     )
