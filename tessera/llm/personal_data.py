@@ -84,15 +84,14 @@ def _all_words(text: Column) -> Column:
 
 
 def disclosing_terms(
-    docs: DataFrame, key: str = "doc_id", text: str = "text",
-    remove_from: float = 0.9, generalise_from: float = 0.7,
+    docs: DataFrame, text: str = "text", remove_from: float = 0.9, generalise_from: float = 0.7
 ) -> DataFrame:
-    """``key, terms, hints``: for each document, its words that are to be removed and to be generalised.
+    """``digest, terms, hints``: for each text, by its MD5, the words that are to be removed and to be generalised.
 
     The measure decides, however rare the item and wherever in its documents the
     word stands, once both are in two documents that differ: within a single one,
     every word found nowhere else would measure 1. Documents differ if their sets
-    of words do, so only copies are one. Counts are over all documents; documents
+    of words do, so only copies are one. Counts are over all documents; texts
     without such words are left out.
     """
     values = F.array_distinct(F.transform(base_spans(F.col(text)), lambda s: F.lower(s["value"])))
@@ -106,7 +105,7 @@ def disclosing_terms(
     beside = each.join(items, "item").select("item", "with_item", "context", F.explode("words").alias("word"))
     together = stage(beside.groupBy("item", "with_item", "word").agg(F.count("*").alias("both"), *differ).where("one < other").drop("one", "other"))
     words = small_side(stage(together.select("word").distinct()))
-    every = docs.select(F.col(key).alias("key"), _all_words(F.col(text)))
+    every = docs.select(F.md5(text).alias("digest"), _all_words(F.col(text)))
     counts = every.join(words, "word").groupBy("word").agg(F.count("*").alias("with_word"))
     total = F.lit(float(docs.count()))
     content = F.log(total / F.col("with_item"))
@@ -114,20 +113,20 @@ def disclosing_terms(
     levels = together.join(counts, "word").groupBy("word").agg(F.max(F.try_divide(shared, content)).alias("level"))
     telling = small_side(stage(levels.where(F.col("level") >= generalise_from)))
     strong = F.col("level") >= remove_from
-    return every.join(telling, "word").groupBy("key").agg(
+    return every.join(telling, "word").groupBy("digest").agg(
         F.array_sort(F.collect_set(F.when(strong, F.col("word")))).alias("terms"),
         F.array_sort(F.collect_set(F.when(~strong, F.col("word")))).alias("hints"),
     )
 
 
-def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", **thresholds: float) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", **thresholds: float) -> DataFrame:
     """Add ``personal``: all spans of a document, as ``base_spans`` gives them, with those of telling words.
 
     ``thresholds`` go to ``disclosing_terms``. Rows stay as they are, repeated
     ones included; a null or empty text has no spans; an empty table stays
     empty. A column named ``personal`` is replaced.
     """
-    telling = small_side(stage(disclosing_terms(docs, key, text, **thresholds)))
+    telling = small_side(stage(disclosing_terms(docs, text, **thresholds)))
     spans = base_spans(F.col(text))
     docs = docs.drop("personal")
     if telling.isEmpty():
@@ -138,11 +137,11 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
         found = _spans(F.coalesce(F.col(text), F.lit("")), pattern, kind)
         return F.when(F.size(f"_telling.{words}") > 0, found).otherwise(F.array().cast(SPANS))
 
-    telling = telling.select(F.col("key").alias("_key"), F.struct("terms", "hints").alias("_telling"))
-    joined = docs.join(telling, docs[key] == telling["_key"], "left")
+    telling = telling.select(F.col("digest").alias("_digest"), F.struct("terms", "hints").alias("_telling"))
+    joined = docs.join(telling, F.md5(docs[text]) == telling["_digest"], "left")
     return joined.withColumn(
         "personal", F.array_sort(F.concat(spans, of_words("terms", 4), of_words("hints", 5)))
-    ).drop("_key", "_telling")
+    ).drop("_digest", "_telling")
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
