@@ -70,8 +70,8 @@ def base_spans(text: Column) -> Column:
     ip = F.filter(find(IP, 1), lambda s: F.forall(F.split(s["value"], r"\."), _low_part))
     card = F.filter(find(CARD, 2), lambda s: F.length(_digits(s["value"])).between(14, 19) & F.call_function("luhn_check", _digits(s["value"])))
     phone = F.when(text.contains("+"), F.filter(find(PHONE, 3), lambda s: F.length(_digits(s["value"])).between(10, 15))).otherwise(none)
-    numbers = F.when(text.rlike("[0-9][^0-9]?[0-9]"), F.concat(ip, card, phone)).otherwise(none)
-    return F.array_sort(F.concat(email, numbers))
+    numbers = F.when(text.rlike("[0-9][^0-9]?[0-9]"), F.concat(ip, card)).otherwise(none)
+    return F.array_sort(F.concat(email, numbers, phone))
 
 
 def _standing_words(text: Column) -> Column:
