@@ -126,7 +126,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", **thresholds: float)
     ones included; a null or empty text has no spans; an empty table stays
     empty. A column named ``personal`` is replaced.
     """
-    telling = small_side(stage(disclosing_terms(docs, text, **thresholds)))
+    # It grows with the texts, so Spark decides by its size how to join it.
+    telling = stage(disclosing_terms(docs, text, **thresholds))
     spans = base_spans(F.col(text))
     docs = docs.drop("personal")
     if telling.isEmpty():
