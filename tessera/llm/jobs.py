@@ -66,12 +66,13 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Host, path and verdict of every page's URL by site rules, then by rules on unwanted host names."""
+    """Host, path and verdict of every page's URL by site rules, then by rules on unwanted hosts and paths."""
     sites = [
         url_rules.site_rule("block", "net", "/"), url_rules.site_rule("allow", "example.net", "/en/"),
         url_rules.site_rule("block", "example.com", "/de/"), url_rules.site_rule("allow", "org", "/fr/"),
     ]
-    judged = url_rules.judge_urls(_read(spark, tables_dir, "pages").select("page_id", "url"), [*sites, *url_rules.UNWANTED_HOSTS])
+    rules = [*sites, *url_rules.UNWANTED_HOSTS, *url_rules.UNWANTED_KINDS]
+    judged = url_rules.judge_urls(_read(spark, tables_dir, "pages").select("page_id", "url"), rules)
     rule = F.col("judged.rule")
     return judged.select(
         "page_id", "judged.host", "judged.path", F.when(rule.isin([s.name for s in sites]), rule).alias("rule"),

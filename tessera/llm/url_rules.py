@@ -57,6 +57,22 @@ UNWANTED_HOSTS = tuple(
 )
 
 
+def stem_rule(verdict: str, name: str, stems: str) -> Rule:
+    """A rule for hosts that hold one of these stems anywhere, and paths in which a word starts with one."""
+    return Rule(name, verdict, rf"(?i)\A[^/]*(?:{stems})|/(?:.*[^a-z0-9])?(?:{stems})", ())
+
+
+#: Kinds of unwanted pages by stems that hardly occur in other words.
+UNWANTED_KINDS = (
+    stem_rule("block", "kind: gambling", r"casino|gambling|betting|sportsbook|roulette|blackjack|jackpot|poker"),
+    stem_rule("block", "kind: adult", r"porn|hentai|xxx|camgirl|sexcam|nsfw"),
+    stem_rule("block", "kind: pills", r"viagra|(?<![a-z])cialis|levitra|(?:cheap|buy|discount)[-_]?(?:pills|meds|drugs)"),
+    stem_rule("block", "kind: advertising", r"adserv|adclick|adtrack|clicktrack|doubleclick|popunder|affiliate[-_]?link"),
+    stem_rule("block", "kind: piracy", r"warez|crackz|nulled[-_]"),
+    stem_rule("block", "kind: link farm", r"backlinks?[-_]|link[-_]?farm|payday[-_]?loan|free[-_]?followers"),
+)
+
+
 def host_of(url: Column) -> Column:
     """From after the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in lower case; else empty."""
     found = F.regexp_extract(url, r"(?s)\A.*?://([^/?#]*)", 1)
