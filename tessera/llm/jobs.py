@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, language_id, language_model, mixing, nearest, personal_data, quality_rules, quality_votes, simhash, url_rules
+from tessera.llm import bpe, language_id, language_model, mixing, nearest, personal_data, prefix_trie, quality_rules, quality_votes, simhash, url_rules
 from tessera.llm.common import crc_remainder, stage
 
 
@@ -106,3 +106,9 @@ def find_personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under models learned from nine tenths of them."""
     return language_model.score_texts(_read(spark, tables_dir, "documents"), crc_remainder("doc_id", 10) == 0)
+
+
+def build_conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared beginnings of all conversations, each opening with up to five turns of its family's first one."""
+    shared = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
+    return prefix_trie.conversation_trie(_read(spark, tables_dir, "conversations"), shared, family=100, most_shared=5)
