@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, language_id, language_model, mixing, nearest, personal_data, prefix_trie, quality_rules, quality_votes, simhash, url_rules
+from tessera.llm import bpe, exact_copies, language_id, language_model, mixing, nearest, personal_data, prefix_trie, quality_rules, quality_votes, simhash, url_rules, whitening
 from tessera.llm.common import crc_remainder, stage
 
 
@@ -112,3 +112,18 @@ def build_conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared beginnings of all conversations, each opening with up to five turns of its family's first one."""
     shared = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
     return prefix_trie.conversation_trie(_read(spark, tables_dir, "conversations"), shared, family=100, most_shared=5)
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sixteen whitened components of every vector, one row each."""
+    found = whitening.whiten(_read(spark, tables_dir, "embeddings"), components=16)
+    each = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "one"))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "one.whitened", "one.explained", "identity_error"
+    )
+
+
+def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and the document of it that stays."""
+    found = exact_copies.exact_copies(_read(spark, tables_dir, "documents"), digest_all=True)
+    return found.withColumnRenamed("digest", "text_sha256")
