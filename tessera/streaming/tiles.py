@@ -7,7 +7,8 @@ ORs the new pixels in and writes just the tiles that changed, as folder
 raster of a tile is its row in the highest batch folder. Writing a batch
 replaces only its own folder, so a batch re-run after a restart (same id, same
 offsets from the checkpoint) gives the same files, and nothing is lost or
-applied twice. ``compact_store`` folds the versions into one sorted store.
+applied twice. ``compact_in_place`` folds the versions into a snapshot that the
+stream carries on from, ``compact_store`` into a separate store.
 
 Per batch a change feed row is written for every changed tile, with its pixel
 counts before and after, for map viewers to drop cached renderings.
@@ -15,7 +16,6 @@ counts before and after, for map viewers to drop cached renderings.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,47 +28,29 @@ from tessera.operators.raster import rasterize, spread_tiles
 from tessera.operators.sort import sort_tiles
 from tessera.plans.build import pyramid_pixels, stage
 from tessera.plans.maintenance import decoded_store, valid_pixels
-from tessera.sources.store import STORE_SCHEMA, holds_no_rows, write_tile_store
-
-
-def _read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND" or holds_no_rows(error):
-            return None
-        raise
-
-
-def current_store(
-    spark: SparkSession, store_path: str, before_batch: int | None = None, keys: DataFrame | None = None
-):
-    """Latest version of every tile in a versioned store, or None before the first batch.
-
-    ``before_batch`` limits the versions to earlier batches (folder pruning);
-    ``keys`` limits the tiles. The latest batch per key is found on keys
-    alone, so payloads are read for the winning versions only.
-    """
-    versions = _read_or_none(spark, store_path)
-    if versions is None:
-        return None
-    if before_batch is not None:
-        versions = versions.where(F.col("batch") < before_batch)
-    if keys is not None:
-        versions = versions.join(keys, "tile_key", "left_semi")
-    latest = versions.groupBy("tile_key").agg(F.max("batch").alias("batch"))
-    return versions.join(latest, ["tile_key", "batch"], "left_semi").select(
-        "tile_key", "z", "x", "y", "payload", "written_at", "batch"
-    )
+from tessera.sources import folders
+from tessera.sources.store import STORE_SCHEMA, write_tile_store
+from tessera.streaming.versions import compact_in_place, current_store, latest_snapshot, stored_versions
 
 
 def apply_points(
     batch: DataFrame, batch_id: int, store_path: str, feed_path: str | None = None,
     max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
 ) -> None:
-    """OR one batch of points into the versioned store at ``store_path`` (idempotent per id)."""
+    """OR one batch of points into the versioned store at ``store_path`` (idempotent per id).
+
+    A batch that a snapshot already holds changes nothing.
+    """
     spark = batch.sparkSession
+    root = store_path.rstrip("/")
+    held = latest_snapshot(spark, root)
+    replayed = held is not None and batch_id <= held
+    if replayed and (feed_path is None or folders.is_complete(spark, f"{feed_path.rstrip('/')}/batch={batch_id}")):
+        return
     new_px = stage(with_tile_key(pyramid_pixels(batch.select("lat_e7", "lon_e7"), max_zoom, tile_size)))
+    if replayed:
+        _report_touched(new_px, batch_id, root, feed_path, tile_size)
+        return
     touched = new_px.select("tile_key").distinct()
     before = current_store(spark, store_path, before_batch=batch_id, keys=touched)
     if before is not None:
@@ -92,7 +74,8 @@ def apply_points(
         .withColumn("written_at", F.current_timestamp())
     )
     out = changed.select("tile_key", "z", "x", "y", "payload", "written_at")
-    sort_tiles(out).write.mode("overwrite").partitionBy("z").parquet(f"{store_path.rstrip('/')}/batch={batch_id}")
+    folders.about_to_create(spark, f"{root}/batch={batch_id}")
+    sort_tiles(out).write.mode("overwrite").partitionBy("z").parquet(f"{root}/batch={batch_id}")
     if feed_path is not None:
         feed = changed.select(
             F.lit(batch_id).cast("long").alias("batch_id"), "tile_key", "z", "x", "y",
@@ -102,20 +85,40 @@ def apply_points(
         feed.write.mode("overwrite").parquet(f"{feed_path.rstrip('/')}/batch={batch_id}")
 
 
+def _report_touched(pixels: DataFrame, batch_id: int, store_path: str, feed_path: str, tile_size: int) -> None:
+    """Change feed of a batch whose tiles were compacted before its feed was written.
+
+    What the tiles held before is gone, so every tile that the batch touches is
+    reported, with a null count before.
+    """
+    tiles = current_store(pixels.sparkSession, store_path, keys=pixels.select("tile_key").distinct())
+    decoded = decoded_store(tiles.select("tile_key", "z", "x", "y", "payload"), tile_size)
+    decoded.select(
+        F.lit(batch_id).cast("long").alias("batch_id"), "tile_key", "z", "x", "y",
+        F.lit(None).cast("long").alias("n_pixels_before"), F.col("n_pixels").cast("long").alias("n_pixels_after"),
+    ).write.mode("overwrite").parquet(f"{feed_path.rstrip('/')}/batch={batch_id}")
+
+
 def stream_points_to_tiles(
     points: DataFrame, store_path: str, checkpoint_location: str, feed_path: str | None = None,
     max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
-    available_now: bool = True, processing_time: str | None = None,
+    available_now: bool = True, processing_time: str | None = None, compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start a query keeping the versioned store at ``store_path`` current with streamed points.
 
     ``points`` is a streaming DataFrame with ``lat_e7`` and ``lon_e7``. Progress
     lives in ``checkpoint_location``; restart with the same location to resume.
+    After every ``compact_every`` batches the store is compacted in place, so a
+    batch reads at most one snapshot and that many earlier batches.
     """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_points(batch, batch_id, store_path, feed_path, max_zoom, tile_size)
+        if compact_every is not None and (batch_id + 1) % compact_every == 0:
+            compact_in_place(batch.sparkSession, store_path)
+
     writer = points.select("lat_e7", "lon_e7").writeStream.option("checkpointLocation", checkpoint_location)
-    writer = writer.foreachBatch(
-        lambda df, batch_id: apply_points(df, batch_id, store_path, feed_path, max_zoom, tile_size)
-    )
+    writer = writer.foreachBatch(apply)
     if processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -138,9 +141,9 @@ def store_history(spark: SparkSession, store_path: str) -> DataFrame:
     """Per tile of a versioned store: versions held, first and last batch and write time.
 
     Reads keys, batches and times only, never payloads, so it is cheap to run
-    before deciding whether ``compact_store`` is due.
+    before deciding whether a compaction is due.
     """
-    versions = spark.read.parquet(store_path).select("tile_key", "z", "batch", "written_at")
+    versions = stored_versions(spark, store_path)
     return versions.groupBy("tile_key", "z").agg(
         F.count(F.lit(1)).cast("long").alias("n_versions"),
         F.min("batch").cast("long").alias("first_batch"),

@@ -8,12 +8,13 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from compare import assert_same, duck
+from compare import assert_same, duck, spark_rows
 from tessera.plans.lines import ACCEPTED, REJECTED
 from tessera.plans.oracle import BUILD_TILE_STORE_SQL
 from tessera.sources.points import LINES_SCHEMA, POINTS_SCHEMA
 from tessera.streaming import lines as stream_lines
 from tessera.streaming import tiles as stream_tiles
+from tessera.streaming.versions import compact_in_place, current_store
 
 
 def _split(table_path: str, folder: str, parts: int) -> list[str]:
@@ -116,3 +117,67 @@ def test_lines_stream_matches_batch_ingest(spark, sf01, workdir):
     want_rej = {r["line_id"]: reason(r["line"])[0] for r in rows if reason(r["line"])[0]}
     assert {r.line_id: r.reason for r in rej} == want_rej
     assert set(acc) == {r["line_id"] for r in rows} - set(want_rej)
+
+
+def _names(folder: str) -> list[str]:
+    return sorted(n for n in os.listdir(folder) if not n.startswith("."))
+
+
+def test_compaction_under_a_running_stream(spark, sf001, workdir):
+    staging, source = os.path.join(workdir, "staging"), os.path.join(workdir, "source")
+    files = _split(f"{sf001}/gps_points.parquet", staging, 5)
+    os.makedirs(source)
+    store, ckpt, feed = (os.path.join(workdir, n) for n in ("store", "ckpt", "feed"))
+    run = lambda **more: stream_tiles.stream_points_to_tiles(
+        _stream(spark, source, POINTS_SCHEMA), store, ckpt, feed, **more).awaitTermination()
+
+    for f in files[:3]:
+        os.rename(f, os.path.join(source, os.path.basename(f)))
+    run(compact_every=2)
+    assert _names(store) == ["_snapshots", "batch=2"] and _names(f"{store}/_snapshots") == ["upto=1"]
+
+    # A compaction that stopped while it wrote its snapshot changes nothing for readers and batches.
+    before = spark_rows(stream_tiles.store_digests(spark, store))
+    current_store(spark, store).limit(3).write.partitionBy("z").parquet(f"{store}/_snapshots/upto=2")
+    _forget(f"{store}/_snapshots/upto=2/_SUCCESS")
+    assert spark_rows(stream_tiles.store_digests(spark, store)) == before
+    for f in files[3:]:
+        os.rename(f, os.path.join(source, os.path.basename(f)))
+    run()
+
+    # One that stopped before it removed what it replaced is completed by the next call.
+    left = compact_in_place(spark, store, remove=False)
+    assert {os.path.basename(p) for p in left} == {"batch=2", "batch=3", "batch=4", "upto=1", "upto=2"}
+    con = duck(sf001)
+    assert_same(stream_tiles.store_digests(spark, store), con, BUILD_TILE_STORE_SQL)
+    # The broken snapshot was not written by this library in this process, so it is reported, not removed.
+    assert [os.path.basename(p) for p in compact_in_place(spark, store)] == ["upto=2"]
+    assert _names(store) == ["_snapshots"] and _names(f"{store}/_snapshots") == ["upto=2", "upto=4"]
+
+    # The last batch comes again after the compaction, once with and once without its change feed.
+    commits = sorted(glob.glob(os.path.join(ckpt, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
+    reported = spark_rows(stream_tiles.read_change_feed(spark, feed))
+    _forget(commits[-1])
+    run()
+    assert spark_rows(stream_tiles.read_change_feed(spark, feed)) == reported
+    _forget(commits[-1])
+    _forget(os.path.join(feed, "batch=4", "_SUCCESS"))
+    run()
+    again = stream_tiles.read_change_feed(spark, feed).where("batch_id = 4").collect()
+    assert {r[1] for r in reported if r[0] == 4} <= {r.tile_key for r in again}
+    assert all(r.n_pixels_before is None and r.n_pixels_after > 0 for r in again)
+    assert _names(store) == ["_snapshots"]
+    assert_same(stream_tiles.store_digests(spark, store), con, BUILD_TILE_STORE_SQL)
+
+
+def test_a_batch_reads_only_the_snapshot_and_later_batches(spark, workdir):
+    store = os.path.join(workdir, "store")
+    point = lambda i: spark.createDataFrame([(i * 10_000_000, 0)], "lat_e7 long, lon_e7 long")
+    for i in range(4):
+        stream_tiles.apply_points(point(i), i, store, max_zoom=1)
+        if i == 2:
+            compact_in_place(spark, store, remove=False)
+    read = current_store(spark, store).inputFiles()
+    assert read and not any("batch=0" in f or "batch=1" in f or "batch=2" in f for f in read if "_snapshots" not in f)
+    assert {r.n_versions for r in stream_tiles.store_history(spark, store).where("z = 0").collect()} == {1, 2}
+    assert compact_in_place(spark, os.path.join(workdir, "none")) == []
