@@ -16,7 +16,7 @@ from tessera.functions import grid as G
 from tessera.operators import bounds, encoding, grid, pyramid, raster
 from tessera.operators.sort import sort_tiles as order_tiles
 from tessera.operators.sort import with_position
-from tessera.plans import build, changes, lines, maintenance, reports, web_map, withdraw
+from tessera.plans import areas, build, changes, lines, maintenance, reports, web_map, withdraw
 from tessera.session import scratch_path
 from tessera.sources import archive
 from tessera.sources import points as P
@@ -465,6 +465,11 @@ def coverage_change_between_periods(spark: SparkSession, tables_dir: str) -> Dat
     )
 
 
+def coverage_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected areas of level-1 pixels, across tile borders."""
+    return areas.coverage_areas(_points(spark, tables_dir), level=1)
+
+
 # --- dump lines ---------------------------------------------------------------
 
 
