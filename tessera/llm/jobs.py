@@ -71,8 +71,8 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
         url_rules.site_rule("block", "net", "/"), url_rules.site_rule("allow", "example.net", "/en/"),
         url_rules.site_rule("block", "example.com", "/de/"), url_rules.site_rule("allow", "org", "/fr/"),
     ]
-    rules = [*sites, *url_rules.UNWANTED_HOSTS, *url_rules.UNWANTED_KINDS]
-    judged = url_rules.judge_urls(_read(spark, tables_dir, "pages").select("page_id", "url"), rules)
+    unwanted, known = url_rules.unwanted_pages()
+    judged = url_rules.judge_urls(_read(spark, tables_dir, "pages").select("page_id", "url"), [*sites, *unwanted], known)
     rule = F.col("judged.rule")
     return judged.select(
         "page_id", "judged.host", "judged.path", F.when(rule.isin([s.name for s in sites]), rule).alias("rule"),
