@@ -4,20 +4,23 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern and checksum. Masking them is not enough if a word, such as a name,
 appears only beside one of them: whoever sees the word can tell who was masked.
 So the corpus is asked how much each word of an item's documents says about it.
-The measure is their pointwise mutual information over documents, as a share of
-the item's own information content: 1 means that the word occurs only with the
-item. Words above the upper threshold are removed, those above the lower one
-generalised.
+The measure is what remains unknown of the item to whoever sees the word: the
+surprisal of the item given the word, over all documents. At 0 bits the word
+occurs only with the item. Words that leave few bits are removed, those that
+leave some more are generalised.
 
 Everything here is built from Spark SQL functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import small_side, stage
+from tessera.plans.components import connected_components
 
 # The patterns match from the first character of a run, and never give back what a run took:
 # the matches are those of the plain patterns, found in linear time.
@@ -29,13 +32,18 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone", "term", "hint")
 #: What stands for a span of each kind in a cleaned text.
 MASKS = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "", "[WORD]")
+#: Spans that are gathered in one list before lists are joined.
+BLOCK = 64
+#: Hashes of a document's words that stand for it when near copies are told, and the share that copies have in common.
+SKETCH, ALIKE = 32, 0.75
+#: Words that are looked up in all documents by broadcast, at most.
+FEW_WORDS = 100_000
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
 def _spans(text: Column, pattern: Column, kind: int) -> Column:
     """Matches of a pattern with their positions, which follow from the lengths of matches and gaps."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
 
     def add(done: Column, part: Column) -> Column:
         begin = done["at"] + F.length(part["gap"])
@@ -43,10 +51,35 @@ def _spans(text: Column, pattern: Column, kind: int) -> Column:
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["hit"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    spans = F.aggregate(parts, start, add, lambda done: done["found"])
+    spans = _fold(parts, SPANS, lambda at, block: F.aggregate(block, _start(at, SPANS), add))
     return F.filter(spans, lambda s: s["value"].isNotNull())
 
 
+def _start(at: Column, kind: str) -> Column:
+    return F.struct(at.alias("at"), F.array().cast(kind).alias("found"))
+
+
+def _fold(items: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """Join what ``step`` finds in blocks of an array, each from the position ``at`` where the one before ended.
+
+    A list that grows item by item is copied with each; in blocks, the work stays in proportion to the items.
+    """
+    def blocks(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")), lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
+
+    def add(done: Column, block: Column) -> Column:
+        both = lambda found: F.struct(found["at"].alias("at"), F.concat(done["found"], F.array(found["found"])).alias("found"))
+        return _once(step(done["at"], block), both)
+
+    start = _start(F.lit(0), f"array<{kind}>")
+    return _once(items, lambda items: F.aggregate(blocks(items), start, add, lambda done: F.flatten(done["found"])))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -83,34 +116,54 @@ def _all_words(text: Column) -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word")
 
 
+def _copy_groups(holding: DataFrame) -> DataFrame:
+    """``context, group``: documents told apart by their sets of words, and one number for all that are near copies.
+
+    A document's sketch are the lowest hashes of its words. Documents that share
+    one of the lowest four are compared with the first of them.
+    """
+    sketch = F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, SKETCH)
+    seen = stage(holding.groupBy("context").agg(F.first(sketch).alias("sketch")))
+    keyed = seen.select("context", "sketch", F.explode(F.slice("sketch", 1, 4)).alias("key"))
+    first = keyed.groupBy("key").agg(F.min(F.struct("context", "sketch")).alias("first"))
+    shared = F.size(F.array_intersect("sketch", "first.sketch"))
+    alike = shared >= ALIKE * F.greatest(F.size("sketch"), F.size("first.sketch"))
+    links = keyed.join(first, "key").where(alike & (F.col("context") != F.col("first.context")))
+    roots = connected_components(links.select(F.col("context").alias("a"), F.col("first.context").alias("b")))
+    return seen.select("context").join(roots.withColumnRenamed("node", "context"), "context", "left").select(
+        "context", F.coalesce("root", "context").alias("group")
+    )
+
+
 def disclosing_terms(
     docs: DataFrame, text: str = "text", remove_from: float = 0.9, generalise_from: float = 0.7
 ) -> DataFrame:
     """``digest, terms, hints``: for each text, by its MD5, the words that are to be removed and to be generalised.
 
-    The measure decides, however rare the item and wherever in its documents the
-    word stands, once both are in two documents that differ: within a single one,
-    every word found nowhere else would measure 1. Documents differ if their sets
-    of words do, so only copies are one. Counts are over all documents; texts
-    without such words are left out.
+    Thresholds are given as the chance of the item in a document that holds the
+    word; 0.9 leaves 0.15 bits unknown. They decide, however rare the item and
+    wherever in its documents the word stands, once both are in two documents
+    that are no near copies: within a single one, every word found nowhere else
+    would give the item away. Counts are over all documents; texts without such
+    words are left out.
     """
     values = F.array_distinct(F.transform(base_spans(F.col(text)), lambda s: F.lower(s["value"])))
     holding = stage(
         docs.select(values.alias("items"), F.col(text).alias("text")).where(F.size("items") > 0)
         .select("items", _standing_words(F.col("text")).alias("words"))
     ).withColumn("context", F.xxhash64(F.array_sort("words")))
-    each = holding.select(F.explode("items").alias("item"), "context", "words")
-    differ = [F.min("context").alias("one"), F.max("context").alias("other")]
-    items = small_side(stage(each.groupBy("item").agg(F.count("*").alias("with_item"), *differ).where("one < other").select("item", "with_item")))
-    beside = each.join(items, "item").select("item", "with_item", "context", F.explode("words").alias("word"))
-    together = stage(beside.groupBy("item", "with_item", "word").agg(F.count("*").alias("both"), *differ).where("one < other").drop("one", "other"))
-    words = small_side(stage(together.select("word").distinct()))
+    each = holding.join(small_side(stage(_copy_groups(holding))), "context").select(F.explode("items").alias("item"), "group", "words")
+    differ = [F.min("group").alias("one"), F.max("group").alias("other")]
+    items = small_side(stage(each.groupBy("item").agg(*differ).where("one < other").select("item")))
+    beside = each.join(items, "item").select("item", "group", F.explode("words").alias("word"))
+    together = stage(beside.groupBy("item", "word").agg(F.count("*").alias("both"), *differ).where("one < other").drop("one", "other"))
+    words = stage(together.select("word").distinct())
     every = docs.select(F.md5(text).alias("digest"), _all_words(F.col(text)))
-    counts = every.join(words, "word").groupBy("word").agg(F.count("*").alias("with_word"))
-    total = F.lit(float(docs.count()))
-    content = F.log(total / F.col("with_item"))
-    shared = F.log(F.col("both") * total / (F.col("with_word") * F.col("with_item")))
-    levels = together.join(counts, "word").groupBy("word").agg(F.max(F.try_divide(shared, content)).alias("level"))
+    # Many words are counted before they are looked up, so that documents' words are added up where they lie.
+    few = words.count() <= FEW_WORDS
+    counted = every.join(F.broadcast(words), "word") if few else every
+    counts = counted.groupBy("word").agg(F.count("*").alias("with_word"))
+    levels = together.join(counts, "word").groupBy("word").agg(F.max(F.col("both") / F.col("with_word")).alias("level"))
     telling = small_side(stage(levels.where(F.col("level") >= generalise_from)))
     strong = F.col("level") >= remove_from
     return every.join(telling, "word").groupBy("digest").agg(
@@ -128,35 +181,45 @@ def find_personal_data(docs: DataFrame, text: str = "text", **thresholds: float)
     """
     # It grows with the texts, so Spark decides by its size how to join it.
     telling = stage(disclosing_terms(docs, text, **thresholds))
-    spans = base_spans(F.col(text))
     docs = docs.drop("personal")
     if telling.isEmpty():
-        return docs.withColumn("personal", spans)
+        return docs.withColumn("personal", base_spans(F.col(text)))
+    value = F.col(f"doc.`{text}`")
 
     def of_words(words: str, kind: int) -> Column:
-        pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(f"_telling.{words}", "|"), F.lit(r")(?!\p{L})"))
-        found = _spans(F.coalesce(F.col(text), F.lit("")), pattern, kind)
-        return F.when(F.size(f"_telling.{words}") > 0, found).otherwise(F.array().cast(SPANS))
+        pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+        found = _spans(F.coalesce(value, F.lit("")), pattern, kind)
+        return F.when(F.size(words) > 0, found).otherwise(F.array().cast(SPANS))
 
-    telling = telling.select(F.col("digest").alias("_digest"), F.struct("terms", "hints").alias("_telling"))
-    joined = docs.join(telling, F.md5(docs[text]) == telling["_digest"], "left")
-    return joined.withColumn(
-        "personal", F.array_sort(F.concat(spans, of_words("terms", 4), of_words("hints", 5)))
-    ).drop("_digest", "_telling")
+    joined = docs.select(F.struct("*").alias("doc"), F.md5(text).alias("digest")).join(telling, "digest", "left")
+    spans = F.concat(base_spans(value), of_words("terms", 4), of_words("hints", 5))
+    return joined.select("doc.*", F.array_sort(spans).alias("personal"))
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its mask; of overlapping spans the first gives the mask for all."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    kind = "array<string>"
     masks = F.array(*[F.lit(m) for m in MASKS])
 
-    def add(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(kept, F.get(masks, span["kind"])))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def mask(at: Column, block: Column) -> Column:
+        # Positions are counted from the start of a string, so each block works on its own piece of the text.
+        last = F.array_max(F.transform(block, lambda s: s["end"]))
+        piece = F.substring(text, at + 1, F.greatest(last - at, F.lit(0)))
+
+        def add(done: Column, span: Column) -> Column:
+            kept = F.substring(done["piece"], done["at"] - done["from"] + 1, span["start"] - done["at"])
+            parts = F.when(span["start"] >= done["at"], F.concat(done["found"], F.array(kept, F.get(masks, span["kind"])))).otherwise(done["found"])
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("found"), done["from"].alias("from"), done["piece"].alias("piece"))
+
+        start = F.struct(at.alias("at"), F.array().cast(kind).alias("found"), at.alias("from"), piece.alias("piece"))
+        return F.aggregate(block, start, add, lambda done: F.struct(done["at"].alias("at"), done["found"].alias("found")))
+
+    def whole(spans: Column) -> Column:
+        end = F.array_max(F.transform(spans, lambda s: s["end"]))
+        masked = F.concat(F.array_join(_fold(spans, kind, mask), ""), F.substring(text, end + 1, F.length(text)))
+        return F.when(F.size(spans) > 0, masked).otherwise(text)
 
-    end = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, end)).otherwise(text)
+    return _once(spans, whole)
 
 
 def describe_spans(spans: Column) -> Column:
