@@ -16,7 +16,7 @@ from tessera.functions import grid as G
 from tessera.operators import bounds, encoding, grid, pyramid, raster
 from tessera.operators.sort import sort_tiles as order_tiles
 from tessera.operators.sort import with_position
-from tessera.plans import areas, build, changes, lines, maintenance, reports, web_map, withdraw
+from tessera.plans import areas, build, changes, distance, lines, maintenance, reports, web_map, withdraw
 from tessera.session import scratch_path
 from tessera.sources import archive
 from tessera.sources import points as P
@@ -261,6 +261,13 @@ def build_web_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("png")
 
 
+def build_distance_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance to the nearest mapped pixel, as stored rasters of level 4; rows describe the tiles."""
+    path = scratch_path(spark, "distance-tiles")
+    distance.build_distance_tiles(_points(spark, tables_dir), path, level=4)
+    return spark.read.parquet(path).drop("payload")
+
+
 def archive_points_by_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fix once, stored in the order of its base tile."""
     path = scratch_path(spark, "point-archive")
