@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import grid as G
 from tessera.operators.grid import at_levels, base_pixels
+from tessera.operators.raster import tile_partitions
 from tessera.plans.build import stage
 from tessera.sources.store import check_target
 
@@ -135,7 +136,10 @@ def distance_tiles(points: DataFrame, level: int = 4, tile_size: int = G.DEFAULT
         F.coalesce(nearest(lambda s: s["x"] < F.col("strip"), "high", F.array_max), F.lit(-FAR)).cast("long").alias("left"),
         F.coalesce(nearest(lambda s: s["x"] > F.col("strip"), "low", F.array_min), F.lit(FAR)).cast("long").alias("right"),
     )
-    return pixels.groupBy("x").cogroup(edges.groupBy("strip")).applyInArrow(_tiles_of_strip(level, tile_size), _TILES)
+    # The work is per strip, not per byte, so the tasks must not be merged by their small size.
+    parts = tile_partitions(points.sparkSession)
+    groups = pixels.repartition(parts, "x").groupBy("x"), edges.repartition(parts, "strip").groupBy("strip")
+    return groups[0].cogroup(groups[1]).applyInArrow(_tiles_of_strip(level, tile_size), _TILES)
 
 
 def build_distance_tiles(
