@@ -36,8 +36,6 @@ MASKS = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "", "[WORD]")
 BLOCK = 64
 #: Hashes of a document's words that stand for it when near copies are told, and the share that copies have in common.
 SKETCH, ALIKE = 32, 0.75
-#: Words that are looked up in all documents by broadcast, at most.
-FEW_WORDS = 100_000
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -157,12 +155,10 @@ def disclosing_terms(
     items = small_side(stage(each.groupBy("item").agg(*differ).where("one < other").select("item")))
     beside = each.join(items, "item").select("item", "group", F.explode("words").alias("word"))
     together = stage(beside.groupBy("item", "word").agg(F.count("*").alias("both"), *differ).where("one < other").drop("one", "other"))
-    words = stage(together.select("word").distinct())
+    words = small_side(stage(together.select("word").distinct()))
     every = docs.select(F.md5(text).alias("digest"), _all_words(F.col(text)))
-    # Many words are counted before they are looked up, so that documents' words are added up where they lie.
-    few = words.count() <= FEW_WORDS
-    counted = every.join(F.broadcast(words), "word") if few else every
-    counts = counted.groupBy("word").agg(F.count("*").alias("with_word"))
+    # Words are counted before they are looked up: each adds up where its documents lie, and the join has a row per word.
+    counts = every.groupBy("word").agg(F.count("*").alias("with_word")).join(words, "word")
     levels = together.join(counts, "word").groupBy("word").agg(F.max(F.col("both") / F.col("with_word")).alias("level"))
     telling = small_side(stage(levels.where(F.col("level") >= generalise_from)))
     strong = F.col("level") >= remove_from
