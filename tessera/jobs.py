@@ -23,6 +23,7 @@ from tessera.sources import points as P
 from tessera.sources import store as S
 from tessera.streaming import lines as stream_lines
 from tessera.streaming import tiles as stream_tiles
+from tessera.streaming import trips as trip_stream
 
 # Instants carry a zone ("Z" is UTC), so they do not depend on the session time zone.
 # Uploads at or after this instant count as recent (store maintenance jobs).
@@ -522,6 +523,16 @@ def stream_tile_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_tiles.read_change_feed(spark, feed_path)
 
 
+def stream_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single trips recovered from the fixes as they stream in; rows are the trips after the stream drains."""
+    path = scratch_path(spark, "trips")
+    query = trip_stream.stream_trips(
+        P.stream_table(spark, tables_dir, "gps_points", P.POINTS_SCHEMA), path, scratch_path(spark, "trips-checkpoint")
+    )
+    query.awaitTermination()
+    return trip_stream.current_trips(spark, path).drop("batch")
+
+
 def stream_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tile of a store kept current from streamed points: versions held and when they were written."""
     store_path = scratch_path(spark, "history-store")
