@@ -29,6 +29,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.plans.build import stage
 from tessera.session import scratch_path
 
 #: Words kept in a worker's memory before it starts afresh.
@@ -132,7 +133,11 @@ class WordBpe:
         from tokenizers import Tokenizer
 
         rules = json.loads(definition)
-        self.model = Tokenizer.from_str(definition).model
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters_known: set[str] = set()
         self.lexicon = lexicon
         splits = [p["pattern"]["Regex"] for p in rules["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         self.words = regex.compile(splits[0]).findall
@@ -157,8 +162,28 @@ class WordBpe:
         """
         return text.replace("\n", " ").split(" ")
 
+    def is_known(self, text: str) -> bool:
+        """Whether Python's Unicode tables know all characters of a text."""
+        if text.isascii():
+            return True
+        new = set(text) - self.letters_known
+        self.letters_known |= {c for c in new if unicodedata.category(c) != "Cn"}
+        return new <= self.letters_known
+
     def pieces(self, part: str) -> list[str]:
-        """Words of a text or a part of it, in order; special tokens come as they are."""
+        """Words of a text or a part of it, in order; special tokens come as they are.
+
+        So do parts with characters that are newer than Python's Unicode tables:
+        the tokenizer itself, whose tables may know them, encodes these parts.
+        """
+        if self.is_known(part):
+            return self._words_of(part)
+        found = []
+        for piece in self.parts(part):
+            found += self._words_of(piece) if self.is_known(piece) else [piece]
+        return found
+
+    def _words_of(self, part: str) -> list[str]:
         if not any(name in part for name in self.special):
             return self.words(self.normal(part))
         found = []
@@ -177,6 +202,8 @@ class WordBpe:
         """Token ids of one word by the merges."""
         if word in self.special:
             return [self.special[word]]
+        if not self.is_known(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
         return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
 
     def learn(self, words: Iterable[str]) -> None:
@@ -252,12 +279,30 @@ def count_words(texts: DataFrame, definition: str) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[str]:
+    """The most frequent words of ``word, n``: at most ``most``, and none that occurs once.
+
+    Words are first counted by steps of their frequency, so the driver receives
+    only those that it keeps, from however many partitions. A step that would
+    exceed ``most`` is left out whole.
+    """
+    step = F.floor(F.log2("n") * 32)
+    repeated = stage(counts.where("n > 1").withColumn("step", step))
+    first, total = None, 0
+    for row in repeated.groupBy("step").count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        first = row["step"]
+    return [] if first is None else [r["word"] for r in repeated.where(F.col("step") >= first).select("word").collect()]
+
+
 class Codec:
     """Columns that encode and decode, for one tokenizer and the lexicon of one corpus.
 
-    ``tokenizer_file`` is read by the driver. The lexicon holds the
-    ``lexicon_words`` most frequent words of all texts of ``docs``; it decides
-    speed, never results. A null text counts as empty; an empty one has no ids.
+    ``tokenizer_file`` is read by the driver. The lexicon holds up to
+    ``lexicon_words`` of the most frequent words of all texts of ``docs``; it
+    decides speed, never results. A null text counts as empty; an empty one has no ids.
     """
 
     def __init__(self, docs: DataFrame, tokenizer_file: str, text: str = "text", lexicon_words: int = 50_000) -> None:
@@ -265,10 +310,10 @@ class Codec:
         with open(tokenizer_file, encoding="utf-8") as file:
             definition = file.read()
         self.definition = share_file(spark, "tokenizer", definition.encode())
-        top = count_words(docs.select(text), self.definition).orderBy(F.desc("n"), "word").limit(lexicon_words).collect()
+        top = frequent_words(count_words(docs.select(text), self.definition), lexicon_words)
         coder = WordBpe(definition)
         buffer = io.BytesIO()
-        np.save(buffer, build_lexicon({row["word"].encode(): coder.merge(row["word"]) for row in top}))
+        np.save(buffer, build_lexicon({word.encode(): coder.merge(word) for word in top}))
         self.lexicon = share_file(spark, "lexicon", buffer.getvalue())
 
     def encode(self, text: Column) -> Column:
