@@ -16,7 +16,7 @@ from tessera.functions import grid as G
 from tessera.operators import bounds, encoding, grid, pyramid, raster
 from tessera.operators.sort import sort_tiles as order_tiles
 from tessera.operators.sort import with_position
-from tessera.plans import areas, build, changes, distance, lines, maintenance, reports, web_map, withdraw
+from tessera.plans import areas, build, changes, distance, lines, maintenance, places, reports, shareable, web_map, withdraw
 from tessera.session import scratch_path
 from tessera.sources import archive
 from tessera.sources import points as P
@@ -498,6 +498,16 @@ def read_points_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.read_points_strict(_lines(spark, tables_dir).select("line_id", "line"))
 
 
+def busy_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where at least twenty fixes crowd within 0.001 degree, to label them on the map."""
+    return places.busy_places(_points(spark, tables_dir))
+
+
+def build_shareable_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pixels that at least three uploads share, each fix shown at the finest level where that holds."""
+    return shareable.shareable_pixels(_points(spark, tables_dir))
+
+
 # --- streams ------------------------------------------------------------------
 
 
