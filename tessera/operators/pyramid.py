@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 
 from tessera.functions import grid as G
 from tessera.operators.grid import at_levels, with_parent
+from tessera.operators.raster import tile_partitions
 
 
 def by_block(pixels: DataFrame, max_zoom: int, tile_size: int) -> DataFrame:
     """Partition base pixels by ``block_x, block_y``, their pixel at ``max_zoom``.
 
     Pixels of any level up to ``max_zoom`` lie within one block, and a block has at
-    most ``4 ** max_zoom`` base pixels.
+    most ``4 ** max_zoom`` base pixels. A pixel becomes up to ``max_zoom`` rows that
+    are held until they are deduplicated, so the partition count is explicit:
+    partitions merged by the size of the base pixels would hold too many.
     """
     block = lambda tile, pixel: F.expr(f"shiftright({G.global_sql(tile, pixel, tile_size)}, {max_zoom})")
     placed = pixels.withColumns({"block_x": block("x", "px"), "block_y": block("y", "py")})
-    return placed.repartition("block_x", "block_y")
+    return placed.repartition(tile_partitions(pixels.sparkSession), "block_x", "block_y")
 
 
 def build_pyramid(

@@ -13,6 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import jobs
+from tessera.operators.pyramid import by_block
+from tessera.operators.raster import tile_partitions
 from tessera.plans import build
 from tessera.sources.points import read_table
 
@@ -107,3 +109,10 @@ def test_comparing_stores_joins_no_pixels(spark, sf001):
     for name in ("diff_tile_stores", "check_pyramid_consistency"):
         joins = re.findall(r"Join.*", _plan(getattr(jobs, name)(spark, sf001)))
         assert not [j for j in joins if "px" in j]
+
+
+def test_levels_are_deduplicated_in_an_explicit_number_of_tasks(spark, sf001):
+    """Few bytes of base pixels become many rows, so partitions must not be merged by their size."""
+    pixels = build.base_pixels(read_table(spark, sf001, "gps_points"))
+    blocks = by_block(pixels, 8, 1201)
+    assert blocks.rdd.getNumPartitions() == tile_partitions(spark)
