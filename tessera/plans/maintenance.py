@@ -20,7 +20,7 @@ from tessera.operators.bounds import tiles_meet_box
 from tessera.operators.encoding import inspect_payloads
 from tessera.operators.grid import assign_tiles, at_levels, snap_points, tiles_at_levels, with_tile_address, with_tile_key
 from tessera.operators.pyramid import parent_pixels
-from tessera.operators.raster import rasterize, spread_tiles
+from tessera.operators.raster import rasterize, spread_tiles, tile_partitions
 from tessera.plans.build import encode_store, pyramid_pixels, pyramid_pixels_in, pyramid_tiles, stage
 from tessera.sources.store import upsert_tiles, write_tile_store
 
@@ -128,9 +128,9 @@ def diff_tile_stores(
     fresh_px = with_tile_key(pyramid_pixels(points, max_zoom, tile_size)).select(
         "tile_key", "px", "py", F.lit(2).alias("side"), F.col("z").alias("fz")
     )
-    sides = stored_px.unionByName(fresh_px).groupBy("tile_key", "px", "py").agg(
-        F.bit_or("side").alias("sides"), F.max("fz").alias("fz")
-    )
+    # Almost every row is a pixel of its own, so they go to an explicit number of tasks before they are grouped.
+    both = stored_px.unionByName(fresh_px).repartition(tile_partitions(store.sparkSession), "tile_key", "px", "py")
+    sides = both.groupBy("tile_key", "px", "py").agg(F.bit_or("side").alias("sides"), F.max("fz").alias("fz"))
     per_tile = sides.groupBy("tile_key").agg(
         F.count_if(F.col("sides") == 2).alias("pixels_added"), F.count_if(F.col("sides") == 1).alias("pixels_removed"),
         F.max("fz").alias("fz"),

@@ -116,3 +116,8 @@ def test_levels_are_deduplicated_in_an_explicit_number_of_tasks(spark, sf001):
     pixels = build.base_pixels(read_table(spark, sf001, "gps_points"))
     blocks = by_block(pixels, 8, 1201)
     assert blocks.rdd.getNumPartitions() == tile_partitions(spark)
+
+
+def test_store_comparison_deals_pixels_to_an_explicit_number_of_tasks(spark, sf001):
+    keys = re.findall(r"hashpartitioning\(([^)]*)\), REPARTITION_BY_NUM", _plan(jobs.diff_tile_stores(spark, sf001)))
+    assert ["tile_key", "px", "py"] in [re.sub(r"#\d+L?", "", k).split(", ")[:3] for k in keys]
