@@ -111,13 +111,20 @@ def hot_tiles_by_points(points: DataFrame, top: int = 20) -> DataFrame:
 def upload_tile_footprint(points: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per upload id seen in the points: fixes, snapped points, base tiles and recording span."""
     rows = snap_points(points.select("point_id", "upload_id", "lat_e7", "lon_e7", "recorded_at"))
-    rows = rows.where(G.on_grid("lat_e4")).withColumns({"x": G.tile_x("lon_e4"), "y": G.tile_y("lat_e4")})
-    per_upload = rows.groupBy("upload_id").agg(
-        F.countDistinct("point_id").alias("n_points"),
-        F.countDistinct("lat_e4", "lon_e4").alias("n_snapped"),
-        F.countDistinct("x", "y").alias("n_base_tiles"),
-        F.min("recorded_at").alias("first_recorded_at"),
-        F.max("recorded_at").alias("last_recorded_at"),
+    rows = rows.where(G.on_grid("lat_e4"))
+    # Distinct fixes and distinct places are counted apart: together, each row would be held once for every count.
+    fixes = rows.select("upload_id", "point_id").distinct().groupBy("upload_id").agg(F.count("point_id").alias("n_points"))
+    span = [F.min("first_recorded_at").alias("first_recorded_at"), F.max("last_recorded_at").alias("last_recorded_at")]
+    places = (
+        rows.groupBy("upload_id", "lat_e4", "lon_e4")
+        .agg(F.min("recorded_at").alias("first_recorded_at"), F.max("recorded_at").alias("last_recorded_at"))
+        .withColumns({"x": G.tile_x("lon_e4"), "y": G.tile_y("lat_e4")})
+        .groupBy("upload_id", "x", "y").agg(F.count_if(F.expr("lat_e4 IS NOT NULL AND lon_e4 IS NOT NULL")).alias("n_snapped"), *span)
+        .groupBy("upload_id")
+        .agg(F.sum("n_snapped").alias("n_snapped"), F.count_if(F.expr("x IS NOT NULL AND y IS NOT NULL")).alias("n_base_tiles"), *span)
+    )
+    per_upload = fixes.unionByName(places, allowMissingColumns=True).groupBy("upload_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_points", "n_snapped", "n_base_tiles")], *span
     )
     arrivals = uploads.select("upload_id", "uploaded_at")
     return per_upload.join(arrivals, "upload_id", "left").select(

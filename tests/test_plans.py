@@ -121,3 +121,8 @@ def test_levels_are_deduplicated_in_an_explicit_number_of_tasks(spark, sf001):
 def test_store_comparison_deals_pixels_to_an_explicit_number_of_tasks(spark, sf001):
     keys = re.findall(r"hashpartitioning\(([^)]*)\), REPARTITION_BY_NUM", _plan(jobs.diff_tile_stores(spark, sf001)))
     assert ["tile_key", "px", "py"] in [re.sub(r"#\d+L?", "", k).split(", ")[:3] for k in keys]
+
+
+def test_upload_footprint_holds_each_fix_once(spark, sf001):
+    """Counting several distinct values in one aggregation would copy every row for each of them."""
+    assert "Expand" not in _plan(jobs.upload_tile_footprint(spark, sf001))
