@@ -68,7 +68,8 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _base_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raster.rasterize(grid.base_pixels(_points(spark, tables_dir)))
+    points = _points(spark, tables_dir)
+    return raster.rasterize(grid.base_pixels(points), partitions=raster.point_partitions(points))
 
 
 def _pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,18 +182,19 @@ def build_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def density_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct snapped points per set pixel of every level."""
-    return pyramid.density_pyramid(grid.located_points(_points(spark, tables_dir)))
+    points = _points(spark, tables_dir)
+    return pyramid.density_pyramid(grid.located_points(points), partitions=raster.point_partitions(points))
 
 
 def render_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pixel count and dense-raster MD5 of every pyramid tile."""
-    tiles = raster.rasterize(_pyramid(spark, tables_dir))
+    tiles = build.pyramid_tiles(_points(spark, tables_dir))
     return raster.tile_digests(tiles).select("tile_key", "z", "n_pixels", "raster_md5")
 
 
 def compress_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """zlib payload of every pyramid tile."""
-    tiles = raster.rasterize(_pyramid(spark, tables_dir))
+    tiles = build.pyramid_tiles(_points(spark, tables_dir))
     return encoding.compress_tiles(grid.with_tile_key(tiles).select("tile_key", "z", "idx"))
 
 

@@ -17,7 +17,7 @@ from tessera.operators.grid import at_levels, with_parent
 from tessera.operators.raster import tile_partitions
 
 
-def by_block(pixels: DataFrame, max_zoom: int, tile_size: int) -> DataFrame:
+def by_block(pixels: DataFrame, max_zoom: int, tile_size: int, partitions: int | None = None) -> DataFrame:
     """Partition base pixels by ``block_x, block_y``, their pixel at ``max_zoom``.
 
     Pixels of any level up to ``max_zoom`` lie within one block, and a block has at
@@ -27,41 +27,45 @@ def by_block(pixels: DataFrame, max_zoom: int, tile_size: int) -> DataFrame:
     """
     block = lambda tile, pixel: F.expr(f"shiftright({G.global_sql(tile, pixel, tile_size)}, {max_zoom})")
     placed = pixels.withColumns({"block_x": block("x", "px"), "block_y": block("y", "py")})
-    return placed.repartition(tile_partitions(pixels.sparkSession), "block_x", "block_y")
+    return placed.repartition(tile_partitions(pixels.sparkSession, partitions), "block_x", "block_y")
 
 
 def build_pyramid(
-    base: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE
+    base: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Distinct set pixels ``z, x, y, px, py`` of levels 0..max_zoom from distinct base pixels.
 
     ``base`` must already be distinct, so level 0 passes through as it is. For
     the other levels the base pixels are shuffled once, by the block that
     becomes one pixel at ``max_zoom``; levels are expanded and deduplicated
-    inside each block.
+    inside each block, in ``partitions`` tasks.
     """
     pixels = base.select("x", "y", "px", "py")
     level0 = pixels.select(F.lit(0).alias("z"), "x", "y", "px", "py")
     if max_zoom < 1:
         return level0
-    upper = at_levels(by_block(pixels, max_zoom, tile_size), max_zoom, tile_size, min_zoom=1).distinct()
+    upper = at_levels(by_block(pixels, max_zoom, tile_size, partitions), max_zoom, tile_size, min_zoom=1).distinct()
     upper = upper.select("z", "x", "y", "px", "py")
     return level0.unionByName(upper)
 
 
 def density_pyramid(
-    located: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE
+    located: DataFrame, max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per set pixel of every level, ``n`` = rows of ``located`` (distinct snapped points) on it.
 
-    Base pixels are counted first, so the expansion runs over pixels, not
-    points. Level 0 is those counts as they are; upper levels sum them.
+    Points are shuffled once, by the block that becomes one pixel at ``max_zoom``,
+    into ``partitions`` tasks. There base pixels are counted first, so the expansion
+    runs over pixels, not points. Level 0 is those counts as they are; upper levels sum them.
     """
-    hits = located.groupBy("x", "y", "px", "py").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    points = by_block(located.select("x", "y", "px", "py"), max_zoom, tile_size, partitions)
+    hits = points.groupBy("block_x", "block_y", "x", "y", "px", "py").agg(F.count(F.lit(1)).cast("long").alias("n"))
     level0 = hits.select(F.lit(0).alias("z"), "x", "y", "px", "py", "n")
     if max_zoom < 1:
         return level0
-    upper = at_levels(by_block(hits, max_zoom, tile_size), max_zoom, tile_size, min_zoom=1)
+    upper = at_levels(hits, max_zoom, tile_size, min_zoom=1)
     upper = upper.groupBy("block_x", "block_y", "z", "x", "y", "px", "py").agg(F.sum("n").cast("long").alias("n"))
     upper = upper.drop("block_x", "block_y")
     return level0.unionByName(upper)

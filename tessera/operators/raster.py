@@ -16,6 +16,10 @@ from tessera.functions import grid as G
 from tessera.functions import raster as R
 
 
+#: Points whose pixels one task holds at about most.
+POINTS_PER_TASK = 250_000
+
+
 def tile_hits(located: DataFrame) -> DataFrame:
     """Per set base pixel, ``n`` = how many rows of ``located`` (distinct snapped points) fall on it."""
     return (
@@ -36,6 +40,14 @@ def tile_partitions(spark, partitions: int | None = None) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def point_partitions(points: DataFrame) -> int:
+    """Partition count for work that holds the pixels of ``points``: it grows with their number.
+
+    Counting a plain Parquet table reads no more than its footers.
+    """
+    return max(tile_partitions(points.sparkSession), -(-points.count() // POINTS_PER_TASK))
+
+
 def spread_tiles(tiles: DataFrame, partitions: int | None = None) -> DataFrame:
     """Round-robin tiles over an explicit number of partitions before per-tile CPU work."""
     return tiles.repartition(tile_partitions(tiles.sparkSession, partitions))

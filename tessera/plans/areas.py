@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions import grid as G
 from tessera.operators.grid import located_points
 from tessera.operators.pyramid import density_pyramid
+from tessera.operators.raster import point_partitions
 from tessera.plans.build import stage
 from tessera.plans.components import connected_components
 
@@ -99,7 +100,7 @@ def coverage_areas(points: DataFrame, level: int = 1, tile_size: int = G.DEFAULT
     its pixels, tiles and distinct snapped points. A tile is labelled as a
     whole, so a task holds at most ``tile_size ** 2`` pixels.
     """
-    pixels = density_pyramid(located_points(points, tile_size), level, tile_size).where(F.col("z") == level)
+    pixels = density_pyramid(located_points(points, tile_size), level, tile_size, point_partitions(points)).where(F.col("z") == level)
     parts = stage(pixels.select("x", "y", "px", "py", "n").groupBy("x", "y").applyInArrow(_parts_of_tile(tile_size), _PART))
     roots = connected_components(_touching(parts, tile_size))
     whole = parts.drop("border").join(roots.withColumnRenamed("node", "part"), "part", "left")
