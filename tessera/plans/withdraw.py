@@ -9,18 +9,19 @@ from tessera.functions import grid as G
 from tessera.operators.encoding import compress_tiles, decode_tiles
 from tessera.operators.grid import at_levels, locate_pixels, snap_points
 from tessera.operators.pyramid import by_block
-from tessera.operators.raster import rasterize
+from tessera.operators.raster import point_partitions, rasterize
 from tessera.plans.build import stage
 from tessera.sources.store import STORE_COLUMNS, check_target, write_tile_store
 
 
 def pixels_of_upload_alone(
-    points: DataFrame, upload_id: int, max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE
+    points: DataFrame, upload_id: int, max_zoom: int = G.DEFAULT_MAX_ZOOM, tile_size: int = G.DEFAULT_TILE_SIZE,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Pixels ``z, x, y, px, py`` of every level that this upload sets and no other does."""
     placed = locate_pixels(snap_points(points.select("upload_id", "lat_e7", "lon_e7")), tile_size)
     shared = placed.groupBy("x", "y", "px", "py").agg(F.bool_and(F.col("upload_id") == upload_id).alias("alone"))
-    levels = at_levels(by_block(shared, max_zoom, tile_size), max_zoom, tile_size)
+    levels = at_levels(by_block(shared, max_zoom, tile_size, partitions), max_zoom, tile_size)
     merged = levels.groupBy("block_x", "block_y", "z", "x", "y", "px", "py").agg(F.bool_and("alone").alias("alone"))
     return merged.where("alone").select("z", "x", "y", "px", "py")
 
@@ -36,7 +37,8 @@ def withdraw_upload(
     Withdrawing the same upload again changes nothing.
     """
     check_target(store.sparkSession, path, mode)
-    gone = rasterize(pixels_of_upload_alone(points, upload_id, max_zoom, tile_size), tile_size)
+    partitions = point_partitions(points)
+    gone = rasterize(pixels_of_upload_alone(points, upload_id, max_zoom, tile_size, partitions), tile_size, partitions)
     gone = stage(gone.withColumnRenamed("idx", "gone"))
     rows = store.select(*STORE_COLUMNS)
     touched = decode_tiles(rows.join(gone, ["z", "x", "y"]), tile_size)
