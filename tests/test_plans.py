@@ -13,9 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import jobs
-from tessera.operators.pyramid import by_block
+from tessera.operators import raster
+from tessera.operators.grid import located_points
+from tessera.operators.pyramid import by_block, density_pyramid
 from tessera.operators.raster import tile_partitions
 from tessera.plans import build
+from tessera.plans.withdraw import pixels_of_upload_alone
 from tessera.sources.points import read_table
 
 # Jobs that only plan (no write), so their returned frame is the whole job.
@@ -126,3 +129,18 @@ def test_store_comparison_deals_pixels_to_an_explicit_number_of_tasks(spark, sf0
 def test_upload_footprint_holds_each_fix_once(spark, sf001):
     """Counting several distinct values in one aggregation would copy every row for each of them."""
     assert "Expand" not in _plan(jobs.upload_tile_footprint(spark, sf001))
+
+
+def test_tasks_that_hold_pixels_grow_with_the_points(spark, monkeypatch):
+    """A fixed number of tasks would each hold ever more pixels."""
+    monkeypatch.setattr(raster, "POINTS_PER_TASK", 10)
+    points = spark.range(1000).selectExpr("id AS point_id", "id % 3 AS upload_id", "id * 100000 AS lat_e7", "id * 70000 AS lon_e7")
+    parts = raster.point_partitions(points)
+    assert parts == 100 > tile_partitions(spark)
+    located = located_points(points)
+    for df, keys in [
+        (build.pyramid_pixels(points), {"block_x"}), (build.pyramid_tiles(points), {"block_x", "z"}),
+        (density_pyramid(located, partitions=parts), {"block_x"}), (pixels_of_upload_alone(points, 1, partitions=parts), {"block_x"}),
+    ]:
+        dealt = re.findall(r"hashpartitioning\((\w+)#[^)]* (\d+)\), REPARTITION_BY_NUM", _plan(df))
+        assert {key for key, n in dealt if int(n) == parts} == keys
