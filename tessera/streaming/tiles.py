@@ -24,7 +24,7 @@ from tessera.functions import codec
 from tessera.functions import grid as G
 from tessera.operators.encoding import compress_tiles
 from tessera.operators.grid import with_tile_key
-from tessera.operators.raster import rasterize, spread_tiles
+from tessera.operators.raster import point_partitions, rasterize, spread_tiles
 from tessera.operators.sort import sort_tiles
 from tessera.plans.build import pyramid_pixels, stage
 from tessera.plans.maintenance import decoded_store, valid_pixels
@@ -51,6 +51,7 @@ def apply_points(
     if replayed:
         _report_touched(new_px, batch_id, root, feed_path, tile_size)
         return
+    parts = point_partitions(new_px)
     touched = new_px.select("tile_key").distinct()
     before = current_store(spark, store_path, before_batch=batch_id, keys=touched)
     if before is not None:
@@ -58,11 +59,11 @@ def apply_points(
         decoded = decoded_store(hit, tile_size)
         old_px = valid_pixels(decoded, tile_size)
         old_counts = decoded.select("tile_key", F.coalesce("n_pixels", F.lit(0)).alias("n_before"))
-        union = old_px.unionByName(new_px).distinct()
+        union = old_px.unionByName(new_px).repartition(parts, "tile_key", "px", "py").distinct()
     else:
         union = new_px
         old_counts = None
-    tiles = rasterize(union.select("z", "x", "y", "px", "py"), tile_size)
+    tiles = rasterize(union.select("z", "x", "y", "px", "py"), tile_size, parts)
     tiles = with_tile_key(tiles).withColumn("n_after", F.size("idx").cast("long"))
     if old_counts is not None:
         tiles = tiles.join(old_counts, "tile_key", "left")
