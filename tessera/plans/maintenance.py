@@ -20,7 +20,7 @@ from tessera.operators.bounds import tiles_meet_box
 from tessera.operators.encoding import inspect_payloads
 from tessera.operators.grid import assign_tiles, at_levels, snap_points, tiles_at_levels, with_tile_address, with_tile_key
 from tessera.operators.pyramid import parent_pixels
-from tessera.operators.raster import rasterize, spread_tiles, tile_partitions
+from tessera.operators.raster import point_partitions, rasterize, spread_tiles
 from tessera.plans.build import encode_store, pyramid_pixels, pyramid_pixels_in, pyramid_tiles, stage
 from tessera.sources.store import upsert_tiles, write_tile_store
 
@@ -129,7 +129,7 @@ def diff_tile_stores(
         "tile_key", "px", "py", F.lit(2).alias("side"), F.col("z").alias("fz")
     )
     # Almost every row is a pixel of its own, so they go to an explicit number of tasks before they are grouped.
-    both = stored_px.unionByName(fresh_px).repartition(tile_partitions(store.sparkSession), "tile_key", "px", "py")
+    both = stored_px.unionByName(fresh_px).repartition(point_partitions(points), "tile_key", "px", "py")
     sides = both.groupBy("tile_key", "px", "py").agg(F.bit_or("side").alias("sides"), F.max("fz").alias("fz"))
     per_tile = sides.groupBy("tile_key").agg(
         F.count_if(F.col("sides") == 2).alias("pixels_added"), F.count_if(F.col("sides") == 1).alias("pixels_removed"),
@@ -212,8 +212,10 @@ def merge_recent_points(
     rows = store.select(*STORE_ROW)
     hit = rows.join(touched, "tile_key", "left_semi")
     old_px = valid_pixels(decoded_store(hit, tile_size), tile_size)
-    union = old_px.unionByName(new_px).distinct()
-    changed = stage(encode_store(rasterize(union, tile_size), tile_size)
+    # Each side is distinct, so almost every row is a pixel of its own.
+    parts = point_partitions(new_px)
+    union = old_px.unionByName(new_px).repartition(parts, "tile_key", "px", "py").distinct()
+    changed = stage(encode_store(rasterize(union, tile_size, parts), tile_size)
                     .withColumn("written_at", F.current_timestamp()))
     merged = upsert_tiles(rows, changed)
     write_tile_store(merged, path, mode)
