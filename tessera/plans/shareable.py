@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import grid as G
 from tessera.operators.grid import locate_pixels, snap_points
+from tessera.operators.raster import point_partitions
 from tessera.plans.build import stage
 
 #: Different uploads that must share a pixel before it is shown.
@@ -26,7 +27,9 @@ def shareable_pixels(
     so no difference between levels gives an upload away. What too few uploads
     share even at the coarsest level is withheld. Each ``point_id`` counts once.
     """
-    once = points.select("point_id", "upload_id", "lat_e7", "lon_e7").dropDuplicates(["point_id"])
+    # Most fixes come once, so they are dealt to enough tasks before any is held.
+    fixes = points.select("point_id", "upload_id", "lat_e7", "lon_e7").repartition(point_partitions(points), "point_id")
+    once = fixes.dropDuplicates(["point_id"])
     pixel = lambda tile, px, name: F.expr(G.global_sql(tile, px, tile_size)).alias(name)
     left = locate_pixels(snap_points(once), tile_size).groupBy(pixel("x", "px", "gx"), pixel("y", "py", "gy"), "upload_id").agg(
         F.count(F.lit(1)).alias("n")
