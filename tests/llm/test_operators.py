@@ -346,6 +346,15 @@ def test_language_model_learns_through_the_whole_text():
     assert 2 * short < long < short < 0
 
 
+def test_language_model_starts_from_what_all_training_texts_teach(spark):
+    # Each second word follows from the first, so trust in the word before pays from the first word on.
+    rng = random.Random(4)
+    texts = [" ".join(f"a{(k := rng.randrange(40))} b{k}" for _ in range(20)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCS)
+    scores = [r["score"] for r in language_model.score_texts(docs, F.col("doc_id") >= 150).where("held_out").collect()]
+    assert sum(scores) / len(scores) > -49.8
+
+
 def test_language_model_tells_all_words_before_apart(spark):
     # 3,000 equally frequent words are each followed by a word of one of two kinds; only the word itself tells which.
     rng = random.Random(9)
