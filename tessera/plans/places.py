@@ -2,12 +2,13 @@
 
 A snapped point is dense if enough fixes lie within a small radius of it, and a
 place is a set of dense points that chains of such radii connect. Fixes are
-counted on small blocks of the map, each with a margin of one radius, so a task
-holds at most one block, however many fixes fall there.
+counted on small blocks of the map, each with a margin of one radius, and a task
+counts those of many blocks at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import isqrt
 
 import numpy as np
@@ -16,14 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import grid as G
+from tessera.operators.raster import point_partitions, tile_partitions
 from tessera.plans.build import stage
-from tessera.plans.components import connected_components
+from tessera.plans.clusters import near_groups
 
 #: Radius in 1e-4 degree, and the fixes within it that make a point dense.
 RADIUS_E4 = 10
 MIN_FIXES = 20
 #: Side of a block in 1e-4 degree.
 BLOCK_E4 = 256
+#: Points from which on a block is laid out as a whole.
+CROWDED = 4096
+#: Cells that a block spans when dense points are connected, each way.
+BLOCK_CELLS = 256
 
 
 def _below(value: str, size: int) -> str:
@@ -43,60 +49,61 @@ def counts_around(counts: np.ndarray, radius: int) -> np.ndarray:
     return found
 
 
-def _dense_in_block(radius: int, min_fixes: int, size: int):
-    """Function that finds the dense points of one block from its points and those in its margin."""
-
-    def dense(key: tuple, points: pa.Table) -> pa.Table:
-        lat, lon, n = (points[c].to_numpy() for c in ("lat_e4", "lon_e4", "n"))
-        # Most blocks hold few points close together, so only the part with points is laid out.
-        top, left = lat.min() - radius, lon.min() - radius
-        counts = np.zeros((lat.max() - top + radius + 1, lon.max() - left + radius + 1), np.int64)
-        counts[lat - top, lon - left] = n
-        inner = (lat // size == key[0].as_py()) & (lon // size == key[1].as_py())
-        lat, lon = lat[inner], lon[inner]
-        found = counts_around(counts, radius)[lat - top - radius, lon - left - radius] >= min_fixes
-        return pa.table({"lat_e4": lat[found], "lon_e4": lon[found]})
+def _dense_in_blocks(radius: int, min_fixes: int, size: int):
+    """Function that finds the dense points of many blocks from their points and those in their margins."""
+    width = size + 4 * radius
+
+    def dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = [b for b in batches if b.num_rows]
+        if not filled:
+            return
+        rows = pa.Table.from_batches(filled)
+        lat, lon, n, by, bx = (rows[c].to_numpy() for c in ("lat_e4", "lon_e4", "n", "by", "bx"))
+        # Places count from one radius before the block's margin, so that no search leaves its block.
+        y, x = lat - by * size + 2 * radius, lon - bx * size + 2 * radius
+        block = (by - by.min()) * (bx.max() - bx.min() + 1) + bx - bx.min()
+        number = (block * width + y) * width + x
+        order = np.argsort(number)
+        number, lat, lon, n, y, x, block = (v[order] for v in (number, lat, lon, n, y, x, block))
+        inner = (y >= 2 * radius) & (y < size + 2 * radius) & (x >= 2 * radius) & (x < size + 2 * radius)
+        _, first, points = np.unique(block, return_index=True, return_counts=True)
+        around = np.zeros(len(number), np.int64)
+        for start, stop in zip(first[points > CROWDED], (first + points)[points > CROWDED]):
+            # A block full of points is laid out as a whole.
+            there = slice(start, stop)
+            counts = np.zeros((width, width), np.int64)
+            counts[y[there], x[there]] = n[there]
+            at = np.flatnonzero(inner[there]) + start
+            around[at] = counts_around(counts, radius)[y[at] - radius, x[at] - radius]
+        few = np.flatnonzero(inner & np.repeat(points <= CROWDED, points))
+        sums = np.append(0, np.cumsum(n))
+        for dy in range(-radius, radius + 1):
+            reach = isqrt(radius * radius - dy * dy)
+            middle = number[few] + dy * width
+            around[few] += sums[np.searchsorted(number, middle + reach, side="right")] - sums[np.searchsorted(number, middle - reach)]
+        found = inner & (around >= min_fixes)
+        yield pa.record_batch([pa.array(lat[found]), pa.array(lon[found])], ["lat_e4", "lon_e4"])
 
     return dense
 
 
 def dense_points(
-    snapped: DataFrame, radius: int = RADIUS_E4, min_fixes: int = MIN_FIXES, block: int = BLOCK_E4
+    snapped: DataFrame, radius: int = RADIUS_E4, min_fixes: int = MIN_FIXES, block: int = BLOCK_E4, partitions: int | None = None
 ) -> DataFrame:
     """Points ``lat_e4, lon_e4`` of ``lat_e4, lon_e4, n`` with at least ``min_fixes`` within ``radius``."""
     blocks = lambda c: F.explode(F.expr(f"sequence({_below(f'{c} - {radius}', block)}, {_below(f'{c} + {radius}', block)})"))
     spread = snapped.select("lat_e4", "lon_e4", "n", blocks("lat_e4").alias("by")).withColumn("bx", blocks("lon_e4"))
-    # Blocks without enough fixes have no dense point; the rest go to an explicit number of tasks.
-    enough = spread.groupBy("by", "bx").agg(F.sum("n").alias("fixes")).where(F.col("fixes") >= min_fixes).drop("fixes")
-    tasks = int(snapped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = spread.join(enough, ["by", "bx"], "left_semi").repartition(tasks, "by", "bx")
-    return held.groupBy("by", "bx").applyInArrow(_dense_in_block(radius, min_fixes, block), "lat_e4 long, lon_e4 long")
+    held = spread.repartition(tile_partitions(snapped.sparkSession, partitions), "by", "bx")
+    return held.mapInArrow(_dense_in_blocks(radius, min_fixes, block), "lat_e4 long, lon_e4 long")
 
 
 def _with_places(dense: DataFrame, radius: int) -> DataFrame:
-    """Dense points with the ``place`` that they belong to.
-
-    Points share a cell only if they are near each other, so cells are connected
-    instead of points, and a cell holds a bounded number of them.
-    """
-    side = isqrt(radius * radius // 2) + 1
-    reach = (radius - 1) // side + 1
-    point = F.struct("lat_e4", "lon_e4")
-    celled = dense.withColumns({"cy": F.expr(_below("lat_e4", side)), "cx": F.expr(_below("lon_e4", side))})
-    cells = stage(celled.groupBy("cy", "cx").agg(F.min(point).alias("node"), F.collect_list(point).alias("points")))
-    ahead = [(y, x) for y in range(reach + 1) for x in range(-reach, reach + 1) if (y, x) > (0, 0)]
-    steps = F.explode(F.expr("array(" + ", ".join(map(str, ahead)) + ")"))
-    others = cells.select("*", steps.alias("s")).select(
-        (F.col("cy") + F.col("s.col1")).alias("cy"), (F.col("cx") + F.col("s.col2")).alias("cx"),
-        F.col("node").alias("a"), F.col("points").alias("near"),
-    )
-    close = (
-        "exists(points, p -> exists(near, q -> (p.lat_e4 - q.lat_e4) * (p.lat_e4 - q.lat_e4) "
-        f"+ (p.lon_e4 - q.lon_e4) * (p.lon_e4 - q.lon_e4) <= {radius * radius}))"
-    )
-    roots = connected_components(others.join(cells, ["cy", "cx"]).where(close).select("a", F.col("node").alias("b")))
-    named = cells.join(roots, "node", "left").select(F.explode("points").alias("p"), F.coalesce("root", "node").alias("place"))
-    return named.select("p.lat_e4", "p.lon_e4", "place")
+    """Dense points with the ``place`` that they belong to."""
+    # One number for latitude and longitude, so that a place is named by its first point.
+    keyed = stage(dense.withColumn("key", F.expr("lat_e4 * 10000000 + lon_e4")))
+    steps = dict.fromkeys(("lat_e4", "lon_e4"), radius)
+    found = near_groups(keyed, "key", steps, dict.fromkeys(steps, BLOCK_CELLS), disc=True)
+    return found.select("lat_e4", "lon_e4", F.col("group").alias("place"))
 
 
 def busy_places(points: DataFrame, radius: int = RADIUS_E4, min_fixes: int = MIN_FIXES) -> DataFrame:
@@ -113,7 +120,7 @@ def busy_places(points: DataFrame, radius: int = RADIUS_E4, min_fixes: int = MIN
         .agg(F.count(F.lit(1)).alias("n"), exact("lat_e7"), exact("lon_e7"))
     )
     snapped = by_upload.groupBy("lat_e4", "lon_e4").agg(F.sum("n").alias("n"))
-    places = _with_places(dense_points(snapped, radius, min_fixes), radius)
+    places = _with_places(dense_points(snapped, radius, min_fixes, partitions=point_partitions(by_upload)), radius)
     # Uploads are counted apart from points, so that neither count needs the other's rows.
     here = by_upload.join(places, ["lat_e4", "lon_e4"])
     per_upload = here.groupBy("place", "upload_id").agg(
