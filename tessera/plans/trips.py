@@ -2,34 +2,27 @@
 
 An upload may mix the fixes of several loggers, so neither its order nor gaps in
 its times tell trips apart. Fixes are put into cells of one step in time,
-latitude and longitude. Two fixes of a cell are always linked, so cells take the
-place of fixes, and only adjacent cells have to be compared. For that a cell
-needs just its corner fixes: those that no other fix of the cell exceeds in all
-three directions at once.
+latitude and longitude. Two fixes of a cell are always linked, so only adjacent
+cells have to be compared. For that a crowded cell needs just its corner fixes:
+those that no other fix of the cell exceeds in all three directions at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import grid as G
-from tessera.plans.build import stage
-from tessera.plans.components import connected_components
+from tessera.plans.clusters import near_groups
 
 #: Largest step in time, in seconds, and in latitude and longitude, in 1e-7 degree.
 MAX_SECONDS = 60
 MAX_STEP_E7 = 100_000
 FIX_COLUMNS = ["point_id", "upload_id", "lat_e7", "lon_e7", "recorded_at"]
 CELL = ["upload_id", "ct", "cy", "cx"]
-#: Fixes of a cell that are compared as they are, without looking for its corners.
-FEW = 16
-# Half of the 26 cells around a cell; the other half sees the same pairs from the other side.
-_AHEAD = [(t, y, x) for t in (0, 1) for y in (-1, 0, 1) for x in (-1, 0, 1) if (t, y, x) > (0, 0, 0)]
+#: Steps that a block of fixes spans: about a day, and a degree each way.
+BLOCK_STEPS = {"recorded_at": 1440, "lat_e7": 100, "lon_e7": 100}
 
 
 def usable_fixes(points: DataFrame) -> DataFrame:
@@ -59,57 +52,16 @@ def corner_rows(places: np.ndarray) -> np.ndarray:
     return np.flatnonzero(kept)
 
 
-def _corners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop fixes that are no corners of their cell within the batch; cells of few fixes stay as they are."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        cells = np.stack([batch.column(name).to_numpy() for name in CELL], axis=1)
-        # Offsets from the first fix keep the sums of the comparison small.
-        places = np.stack([batch.column(name).to_numpy() for name in ("t", "lat_e7", "lon_e7")], axis=1)
-        order = np.lexsort(cells.T)
-        starts = np.flatnonzero(np.r_[True, (np.diff(cells[order], axis=0) != 0).any(axis=1)])
-        kept = []
-        for rows in np.split(order, starts[1:]):
-            kept.append(rows if len(rows) <= FEW else rows[corner_rows(places[rows] - places[rows[0]])])
-        yield batch.take(pa.array(np.concatenate(kept)))
-
-
-def _linked_cells(placed: DataFrame, max_seconds: int, max_step_e7: int) -> tuple[DataFrame, DataFrame]:
-    """Cells with their smallest ``point_id`` as ``node``, and links ``a, b`` between adjacent cells."""
-    cells = stage(placed.groupBy(CELL).agg(F.min("point_id").alias("node")))
-    places = placed.select(*CELL, F.expr("unix_micros(recorded_at)").alias("t"), "lat_e7", "lon_e7")
-    # Once where the rows lie, then once more for what is left of each cell.
-    few = places.mapInArrow(_corners, places.schema).repartition(*CELL).sortWithinPartitions(*CELL)
-    few = few.mapInArrow(_corners, places.schema)
-    corners = few.groupBy(CELL).agg(F.collect_set(F.struct("t", "lat_e7", "lon_e7")).alias("corners")).join(cells, CELL)
-    corners = stage(corners)
-    steps = F.explode(F.expr("array(" + ", ".join(f"({t}, {y}, {x})" for t, y, x in _AHEAD) + ")"))
-    ahead = corners.select("*", steps.alias("s")).select(
-        "upload_id", *[(F.col(c) + F.col(f"s.col{i}")).alias(c) for i, c in enumerate(CELL[1:], 1)],
-        F.col("node").alias("a"), F.col("corners").alias("near"),
-    )
-    close = (
-        f"exists(corners, p -> exists(near, q -> abs(p.t - q.t) <= {max_seconds * 1_000_000}L "
-        f"AND abs(p.lat_e7 - q.lat_e7) <= {max_step_e7} AND abs(p.lon_e7 - q.lon_e7) <= {max_step_e7}))"
-    )
-    return cells, ahead.join(corners, CELL).where(close).select("a", F.col("node").alias("b"))
-
-
 def assign_trips(fixes: DataFrame, max_seconds: int = MAX_SECONDS, max_step_e7: int = MAX_STEP_E7) -> DataFrame:
-    """Add ``trip_id``, the smallest ``point_id`` of the trip, to fixes that each come once.
+    """Add ``trip_id``, the smallest ``point_id`` of the trip, to staged fixes that each come once.
 
     Fixes are linked if they share ``upload_id`` and differ by at most
     ``max_seconds`` and, in latitude and in longitude, ``max_step_e7``; there is
     no step across 180 degrees. A fix without links is a trip of its own.
     """
-    placed = with_cells(fixes, max_seconds, max_step_e7)
-    cells, links = _linked_cells(placed, max_seconds, max_step_e7)
-    roots = connected_components(links)
-    first = roots.groupBy("root").agg(F.min("node").alias("trip_id"))
-    trips = roots.join(first, "root").select("node", "trip_id")
-    named = cells.join(trips, "node", "left").select(*CELL, F.coalesce("trip_id", "node").alias("trip_id"))
-    return placed.join(named, CELL).select(*fixes.columns, "trip_id")
+    steps = {"recorded_at": max_seconds * 1_000_000, "lat_e7": max_step_e7, "lon_e7": max_step_e7}
+    found = near_groups(fixes, "point_id", steps, BLOCK_STEPS, apart="upload_id", thin=corner_rows)
+    return found.withColumnRenamed("group", "trip_id")
 
 
 def summarize_trips(fixes: DataFrame) -> DataFrame:
@@ -117,10 +69,10 @@ def summarize_trips(fixes: DataFrame) -> DataFrame:
     start = F.min(F.struct("recorded_at", "point_id", "lat_e7", "lon_e7")).alias("s")
     # Of several fixes at the last moment the one with the smallest point_id counts, so its order is turned.
     end = F.max(F.struct("recorded_at", F.bitwise_not("point_id").alias("turned"), "lat_e7", "lon_e7")).alias("e")
-    return fixes.groupBy("trip_id").agg(
-        F.min("upload_id").alias("upload_id"), start, end, F.count(F.lit(1)).alias("n_points"),
-        F.countDistinct(G.snap("lat_e7"), G.snap("lon_e7")).alias("n_snapped"),
-    ).select(
+    # Places are counted apart, so that no fix is held together with the start and end of its trip.
+    places = fixes.select("trip_id", G.snap("lat_e7").alias("lat"), G.snap("lon_e7").alias("lon")).distinct()
+    trips = fixes.groupBy("trip_id").agg(F.min("upload_id").alias("upload_id"), start, end, F.count(F.lit(1)).alias("n_points"))
+    return trips.join(places.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n_snapped")), "trip_id").select(
         "trip_id", "upload_id", F.col("s.recorded_at").alias("started_at"), F.col("e.recorded_at").alias("ended_at"),
         F.col("s.lat_e7").alias("start_lat_e7"), F.col("s.lon_e7").alias("start_lon_e7"),
         F.col("e.lat_e7").alias("end_lat_e7"), F.col("e.lon_e7").alias("end_lon_e7"), "n_points", "n_snapped",

@@ -22,6 +22,7 @@ from tessera.plans.build import stage
 from tessera.plans.trips import (
     CELL, FIX_COLUMNS, MAX_SECONDS, MAX_STEP_E7, assign_trips, summarize_trips, usable_fixes, with_cells,
 )
+from tessera.session import scratch_path
 from tessera.sources import folders
 
 TRIPS_SCHEMA = (
@@ -52,6 +53,8 @@ def current_trips(spark: SparkSession, path: str, before_batch: int | None = Non
 def _trips_near(fixes: DataFrame, batch_id: int, root: str, max_seconds: int, max_step_e7: int) -> DataFrame:
     """Current trips with a fix in or beside a cell of ``fixes``."""
     spark = fixes.sparkSession
+    if _read(spark, root, "trips", TRIPS_SCHEMA, batch_id).isEmpty():
+        return current_trips(spark, root, batch_id)
     margin = F.expr(f"INTERVAL {2 * max_seconds} SECONDS")
     first, last = fixes.agg(F.min("recorded_at") - margin, F.max("recorded_at") + margin).first()
     stored = _read(spark, root, "fixes", _FIXES_SCHEMA, batch_id).where(F.col("recorded_at").between(first, last))
@@ -63,12 +66,19 @@ def _trips_near(fixes: DataFrame, batch_id: int, root: str, max_seconds: int, ma
     return stage(current_trips(spark, root, batch_id).join(hit, ["trip_id", "batch"], "left_semi"))
 
 
+def _staged(fixes: DataFrame) -> DataFrame:
+    """Fixes written once, as Parquet, which takes about half the room of a checkpoint."""
+    path = scratch_path(fixes.sparkSession, "fixes")
+    fixes.write.parquet(path)
+    return fixes.sparkSession.read.schema(fixes.schema).parquet(path)
+
+
 def apply_fixes(
     batch: DataFrame, batch_id: int, path: str, max_seconds: int = MAX_SECONDS, max_step_e7: int = MAX_STEP_E7
 ) -> None:
     """Add one batch of fixes to the trips at ``path``; running it again changes nothing."""
     spark, root = batch.sparkSession, path.rstrip("/")
-    fixes = stage(usable_fixes(batch).dropDuplicates(["point_id"]))
+    fixes = _staged(usable_fixes(batch).dropDuplicates(["point_id"]))
     if fixes.isEmpty():
         return
     near = _trips_near(fixes, batch_id, root, max_seconds, max_step_e7)
@@ -77,7 +87,7 @@ def apply_fixes(
         stored = _read(spark, root, "fixes", _FIXES_SCHEMA, batch_id).where(F.col("recorded_at").between(first, last))
         members = stored.join(near.select("trip_id", "batch"), ["trip_id", "batch"], "left_semi").select(FIX_COLUMNS)
         # A fix that arrives again is among the members already.
-        fixes = stage(fixes.unionByName(members).dropDuplicates(["point_id"]))
+        fixes = _staged(fixes.unionByName(members).dropDuplicates(["point_id"]))
     assigned = assign_trips(fixes, max_seconds, max_step_e7)
     assigned.sortWithinPartitions("recorded_at").write.mode("overwrite").parquet(f"{root}/fixes/batch={batch_id}")
     written = spark.read.schema(_FIXES_SCHEMA).parquet(f"{root}/fixes/batch={batch_id}")
