@@ -10,6 +10,7 @@ import time
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, jobs, language_id, language_model, mixing, nearest, personal_data, quality_rules, quality_votes, simhash, url_rules
@@ -441,3 +442,20 @@ def test_languages(spark):
     assert [found[i]["lang_pred"] for i in range(3)] == ["und"] * 3 and all(0 <= p["score"] <= 1 for p in found.values())
     nothing = language_id.fit_filters(spark.createDataFrame([], "text string, lang string"))
     assert docs.select(language_id.predict_language(F.col("text"), nothing)["lang_pred"]).distinct().count() == 1
+
+
+def test_language_model_packs_context_counts_without_loss():
+    rng = np.random.default_rng(7)
+    # Made-up contexts: a few are frequent and most are rare, as in texts.
+    contexts = (rng.zipf(1.3, 100_000) % 50_000).astype(np.uint64) << np.uint64(language_model.BITS)
+    pairs, counts = np.unique(contexts | (rng.zipf(1.5, 100_000) % 1024).astype(np.uint64), return_counts=True)
+    sums = language_model._sums(pairs, counts)
+    some = np.flatnonzero(rng.random(len(pairs)) < 0.5)
+    border = np.searchsorted(pairs[some] >> np.uint64(language_model.BITS), 100)
+    packed = [language_model._pack_sums(pairs[s], sums[:, s]) for s in (some[:border], some[border:])]
+    plain = []
+    for own in (0, 1):
+        odds = np.clip(np.rint(language_model._odds(sums[:, some], own) * language_model.ODDS_STEPS), -127, 127).astype(np.int8).T
+        assert np.array_equal(language_model._unpack_odds(pairs[some], packed, own), odds)
+        plain.append(zstandard.compress(odds.tobytes(), 9))
+    assert sum(len(part) for parts in packed for part in parts) < 0.7 * sum(map(len, plain))
